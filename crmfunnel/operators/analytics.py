@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.rates import pct
 from crmfunnel.operators.marts import is_connected, lead_call_stats
 from crmfunnel.operators.sequences import lag_in_order
@@ -289,3 +290,123 @@ def longest_call_gap(calls: DataFrame) -> DataFrame:
     return per_lead.filter(F.col("n_calls") >= 2).select(
         "lead_id", "n_calls", (-F.col("_best.neg_gap")).alias("max_gap_seconds"), F.col("_best.t").alias("gap_end")
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what each analysis returns.
+_OUTCOMES = """
+outcomes AS (
+  SELECT coalesce(c.lead_id, k.lead_id) AS lead_id, CASE WHEN c.lead_id IS NOT NULL THEN 1 ELSE 0 END AS contacted,
+         CASE WHEN coalesce(c.conn, 0) >= 1 THEN 1 ELSE 0 END AS reached,
+         CASE WHEN k.lead_id IS NOT NULL THEN 1 ELSE 0 END AS converted, coalesce(c.conn, 0) AS conn
+  FROM (SELECT lead_id, count(*) FILTER (statut = 'connected') AS conn FROM stg_calls
+        WHERE lead_id IS NOT NULL GROUP BY 1) c
+  FULL JOIN (SELECT DISTINCT lead_id FROM stg_contracts WHERE statut = 'actif' AND lead_id IS NOT NULL) k
+    ON c.lead_id = k.lead_id
+)"""
+
+
+def _funnel_sql(group_expr: str, group_name: str) -> str:
+    return f"""WITH {_sql.staged_ctes()}, {_OUTCOMES},
+pairs AS (SELECT DISTINCT {group_expr} AS {group_name}, lead_id FROM stg_leads)
+SELECT p.{group_name}, count(*) AS leads, count(*) FILTER (o.contacted = 1) AS contacted,
+       count(*) FILTER (o.reached = 1) AS reached, count(*) FILTER (o.converted = 1) AS converted,
+       {_sql.pct("count(*) FILTER (o.converted = 1)", "count(*)")} AS conversion_pct
+FROM pairs p LEFT JOIN outcomes o ON p.lead_id = o.lead_id GROUP BY p.{group_name}"""
+
+
+FUNNEL_BY_SOURCE_SQL = _funnel_sql("source", "source")
+FUNNEL_BY_CREATION_WEEK_SQL = _funnel_sql("CAST(date_trunc('week', date_creation) AS DATE)", "week_start")
+FUNNEL_BY_ASSIGNED_REP_SQL = _funnel_sql("commercial_assigne_id", "commercial_assigne_id")
+
+CONVERSION_BY_CONNECTED_CALLS_SQL = f"""WITH {_sql.staged_ctes()}, {_OUTCOMES},
+per_lead AS (
+  SELECT coalesce(o.conn, 0) AS k, coalesce(o.converted, 0) AS converted
+  FROM (SELECT DISTINCT lead_id FROM stg_leads) l LEFT JOIN outcomes o ON l.lead_id = o.lead_id
+)
+SELECT k AS connected_calls, count(*) AS leads, sum(converted)::BIGINT AS converted,
+       {_sql.pct("sum(converted)", "count(*)")} AS conversion_pct
+FROM per_lead GROUP BY k"""
+
+DAILY_REP_ACTIVITY_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT commercial_id, CAST(date_appel AS DATE) AS call_date, count(*) AS calls,
+       count(*) FILTER (statut = 'connected') AS connected_calls, coalesce(sum(duree_secondes), 0)::BIGINT AS talk_seconds,
+       count(DISTINCT lead_id) AS distinct_leads
+FROM stg_calls WHERE commercial_id IS NOT NULL AND date_appel IS NOT NULL GROUP BY 1, 2"""
+
+CAMPAIGN_PERFORMANCE_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT campagne_id, count(*) AS calls, count(*) FILTER (statut = 'connected') AS connected_calls,
+       count(DISTINCT lead_id) AS distinct_leads,
+       {_sql.pct("count(*) FILTER (statut = 'connected')", "count(*)")} AS connect_pct
+FROM stg_calls GROUP BY campagne_id"""
+
+CONNECT_RATE_BY_HOUR_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT hour(date_appel) AS hour, count(*) AS calls, count(*) FILTER (statut = 'connected') AS connected_calls,
+       {_sql.pct("count(*) FILTER (statut = 'connected')", "count(*)")} AS connect_pct
+FROM stg_calls WHERE date_appel IS NOT NULL GROUP BY 1"""
+
+PREMIUM_BY_PRODUCT_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT produit, statut, count(*) AS contracts, coalesce(sum(prime_annuelle), 0) AS total_premium,
+       avg(prime_annuelle::DOUBLE) AS mean_premium
+FROM stg_contracts GROUP BY produit, statut"""
+
+MONTHLY_REVENUE_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT CAST(date_trunc('month', date_signature) AS DATE) AS month, produit, count(*) AS contracts,
+       coalesce(sum(prime_annuelle), 0) AS premium
+FROM stg_contracts WHERE statut = 'actif' AND date_signature IS NOT NULL GROUP BY 1, 2"""
+
+TIME_TO_FIRST_CALL_SQL = f"""WITH {_sql.staged_ctes()},
+c AS (SELECT lead_id, min(date_creation) AS created FROM stg_leads GROUP BY 1),
+f AS (SELECT lead_id, min(date_appel) AS first_call FROM stg_calls WHERE lead_id IS NOT NULL GROUP BY 1)
+SELECT f.lead_id, c.created, f.first_call,
+       CAST(trunc((epoch(f.first_call) - epoch(c.created)) / 60) AS BIGINT) AS minutes_to_first_call
+FROM f JOIN c ON f.lead_id = c.lead_id"""
+
+TOP_REPS_BY_PREMIUM_SQL = f"""WITH {_sql.staged_ctes()},
+t AS (
+  SELECT commercial_id, coalesce(sum(prime_annuelle), 0) AS ca_actif, count(*) AS nombre_contrats
+  FROM stg_contracts WHERE statut = 'actif' AND lead_id IS NOT NULL AND commercial_id IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY ca_actif DESC, commercial_id) AS INTEGER) AS rank, commercial_id, ca_actif,
+       nombre_contrats
+FROM t QUALIFY rank <= 10"""
+
+REP_LEAD_COVERAGE_SQL = f"""WITH {_sql.staged_ctes()},
+a AS (SELECT DISTINCT commercial_assigne_id AS rep, lead_id FROM stg_leads WHERE commercial_assigne_id IS NOT NULL),
+x AS (
+  SELECT a.rep, count(*) AS assigned,
+    count(*) FILTER (EXISTS (SELECT 1 FROM stg_calls c WHERE c.lead_id = a.lead_id)) AS called,
+    count(*) FILTER (EXISTS (SELECT 1 FROM stg_calls c WHERE c.lead_id = a.lead_id AND c.commercial_id = a.rep))
+      AS by_rep
+  FROM a GROUP BY a.rep
+)
+SELECT r.commercial_id, coalesce(x.assigned, 0) AS assigned_leads, coalesce(x.called, 0) AS assigned_called,
+       coalesce(x.by_rep, 0) AS assigned_called_by_rep,
+       {_sql.pct("coalesce(x.called, 0)", "coalesce(x.assigned, 0)")} AS coverage_pct
+FROM (SELECT DISTINCT commercial_id FROM stg_reps) r LEFT JOIN x ON r.commercial_id = x.rep"""
+
+ASSIGNED_REP_MISMATCHES_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT k.contrat_id, k.lead_id, l.commercial_assigne_id, k.commercial_id
+FROM stg_contracts k JOIN stg_leads l ON k.lead_id = l.lead_id
+WHERE k.commercial_id IS NOT NULL AND l.commercial_assigne_id IS NOT NULL
+  AND k.commercial_id <> l.commercial_assigne_id"""
+
+DAILY_REP_RANK_SQL = f"""WITH {_sql.staged_ctes()},
+d AS (
+  SELECT CAST(date_appel AS DATE) AS call_date, commercial_id, count(*) AS calls,
+         count(*) FILTER (statut = 'connected') AS connected_calls
+  FROM stg_calls WHERE commercial_id IS NOT NULL AND date_appel IS NOT NULL GROUP BY 1, 2
+)
+SELECT call_date, commercial_id, calls, connected_calls,
+       CAST(dense_rank() OVER (PARTITION BY call_date ORDER BY connected_calls DESC) AS INTEGER) AS day_rank
+FROM d"""
+
+LONGEST_CALL_GAP_SQL = f"""WITH {_sql.staged_ctes()},
+g AS (
+  SELECT lead_id, date_appel,
+         epoch(date_appel) - epoch(lag(date_appel) OVER (PARTITION BY lead_id ORDER BY date_appel)) AS gap
+  FROM stg_calls WHERE lead_id IS NOT NULL AND date_appel IS NOT NULL
+),
+m AS (SELECT lead_id, count(*) AS n_calls, max(gap) AS max_gap FROM g GROUP BY 1 HAVING count(*) >= 2)
+SELECT m.lead_id, m.n_calls, CAST(m.max_gap AS BIGINT) AS max_gap_seconds,
+       (SELECT min(g.date_appel) FROM g WHERE g.lead_id = m.lead_id AND g.gap = m.max_gap) AS gap_end
+FROM m"""

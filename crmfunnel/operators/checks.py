@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.parsing import is_blank, parse_date, parse_timestamp
 from crmfunnel.schemas import (
     CALL_STATUSES,
@@ -538,3 +539,64 @@ def quality_report(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     )
     return raw_report.unionByName(staging_report).unionByName(mart_report).unionByName(table_tests)
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what each check returns.
+def _numeric_sql(table: str, column: str, record: str) -> str:
+    pattern = "-?[0-9]+([.][0-9]+)?" if column == "prime_annuelle" else "[0-9]+"
+    return (
+        f"SELECT '{table}' AS table_name, {record} AS record_id, '{column} not numeric' AS issue FROM {table} "
+        f"WHERE {column} IS NOT NULL AND {column} <> '' AND NOT regexp_full_match({column}, '{pattern}')"
+    )
+
+
+NUMERIC_FORMAT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    _numeric_sql(t, c, RECORD_ID[t]) for t, cols in NUMERIC_COLUMNS.items() for c in cols
+)
+
+DATE_FORMAT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {RECORD_ID[t]} AS record_id, '{c} invalid format' AS issue FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} <> '' AND {(_sql.ts(c) if kind == 'timestamp' else _sql.date_(c))} IS NULL"
+    for t, (c, kind) in DATE_COLUMNS.items()
+)
+
+RAW_NOT_NULL_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER ({c} IS NULL) AS failures, "
+    f"CASE WHEN count(*) FILTER ({c} IS NULL) = 0 THEN 'pass' ELSE 'warn' END AS status FROM {t}"
+    for t, c in RAW_NOT_NULL
+)
+
+RAW_UNIQUE_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS n_records FROM {t} "
+    f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in RAW_UNIQUE
+)
+
+RAW_RELATIONSHIP_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, x.{RECORD_ID[t]} AS record_id, x.{c} AS value "
+    f"FROM {t} x WHERE x.{c} IS NOT NULL {'AND x.' + c + " <> ''" if skip else ''} "
+    f"AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{f} = x.{c})"
+    for t, c, p, f, skip in RAW_REFERENCES
+)
+
+ACCEPTED_VALUE_CHECKS_SQL = f"""
+SELECT 'appels' AS table_name, 'statut' AS column_name, statut AS value, count(*) AS n_records FROM appels
+WHERE statut IS NOT NULL AND statut NOT IN ({", ".join(f"'{s}'" for s in CALL_STATUSES)}) GROUP BY statut
+UNION ALL
+SELECT 'contrats', 'statut', statut, count(*) FROM contrats
+WHERE statut IS NOT NULL AND statut NOT IN ({", ".join(f"'{s}'" for s in CONTRACT_STATUSES)}) GROUP BY statut"""
+
+CONTACT_FORMAT_CHECKS_SQL = """
+SELECT lead_id, 'telephone' AS column_name, telephone AS value FROM leads
+WHERE telephone IS NOT NULL AND NOT regexp_full_match(telephone, '[0-9]{11}')
+UNION ALL
+SELECT lead_id, 'email', email FROM leads
+WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+[.][a-zA-Z]{2,}')"""
+
+STAGED_RANGE_CHECKS_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT 'appels' AS table_name, appel_id AS record_id, 'duree_secondes' AS column_name,
+       CAST(duree_secondes AS DECIMAL(20,2)) AS value
+FROM stg_calls WHERE duree_secondes IS NOT NULL AND NOT (duree_secondes BETWEEN 0 AND 7200)
+UNION ALL
+SELECT 'contrats', contrat_id, 'prime_annuelle', CAST(prime_annuelle AS DECIMAL(20,2))
+FROM stg_contracts WHERE prime_annuelle IS NOT NULL AND NOT (prime_annuelle BETWEEN 0 AND 5000)"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.rates import half_up_ratio, pct
 from crmfunnel.schemas import ACTIVE, CANCELLED, CONNECTED, MONEY_SUM, UNSUCCESSFUL_STATUSES
 
@@ -199,3 +200,61 @@ def lead_funnel(leads: DataFrame, calls: DataFrame, contracts: DataFrame) -> Dat
         _flag(connected >= 2).alias("multiple_contacts"),
         _flag(F.col("_active").isNotNull()).alias("converted"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what each mart returns.
+LEAD_CALL_STATS_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT lead_id, min(date_appel) AS first_call,
+       min(CASE WHEN statut = 'connected' THEN date_appel END) AS first_connected_call,
+       max(date_appel) AS last_call,
+       CAST(epoch(max(date_appel)) - epoch(min(date_appel)) AS BIGINT) AS span_seconds,
+       count(*) AS total_calls, count(*) FILTER (statut = 'connected') AS connected_calls,
+       count(*) FILTER (statut IN ('no_answer', 'messagerie', 'repondeur')) AS unsuccessful_calls
+FROM stg_calls WHERE lead_id IS NOT NULL GROUP BY lead_id"""
+
+REP_PERFORMANCE_SQL = f"""WITH {_sql.staged_ctes()},
+cs AS (
+  SELECT commercial_id, count(*) AS n, count(*) FILTER (statut = 'connected') AS c,
+         count(DISTINCT lead_id) AS leads, sum(duree_secondes) AS dur,
+         avg(CASE WHEN statut = 'connected' THEN duree_secondes END) AS dur_c
+  FROM stg_calls WHERE commercial_id IS NOT NULL GROUP BY 1
+),
+ks AS (
+  SELECT commercial_id, count(*) AS k, sum(prime_annuelle) AS ca, avg(prime_annuelle::DOUBLE) AS mean_ca
+  FROM stg_contracts WHERE statut = 'actif' AND lead_id IS NOT NULL AND commercial_id IS NOT NULL GROUP BY 1
+)
+SELECT r.commercial_id, r.nom, r.email, coalesce(cs.n, 0) AS total_appels, coalesce(cs.c, 0) AS appels_connectes,
+  {_sql.pct('coalesce(cs.c, 0)', 'coalesce(cs.n, 0)')} AS taux_joignabilite_pct,
+  coalesce(cs.leads, 0) AS leads_distincts_contactes, coalesce(ks.k, 0) AS nombre_contrats,
+  CASE WHEN coalesce(cs.leads, 0) = 0 THEN 0 WHEN ks.k IS NULL THEN NULL
+       ELSE {_sql.pct('ks.k', 'cs.leads')} END AS taux_conversion_pct,
+  coalesce(ks.ca, 0) AS ca_total, coalesce(ks.ca, 0) AS ca_actif, coalesce(ks.mean_ca, 0) AS prime_moyenne,
+  coalesce(cs.dur, 0)::BIGINT AS duree_totale_secondes, coalesce(cs.dur_c, 0) AS duree_moy_connectes_secondes
+FROM stg_reps r LEFT JOIN cs ON r.commercial_id = cs.commercial_id LEFT JOIN ks ON r.commercial_id = ks.commercial_id"""
+
+SALES_CYCLE_SQL = f"""WITH {_sql.staged_ctes()},
+st AS (
+  SELECT lead_id, count(*) AS n, min(date_appel) AS first_call,
+         min(CASE WHEN statut = 'connected' THEN date_appel END) AS first_connected
+  FROM stg_calls WHERE lead_id IS NOT NULL GROUP BY 1
+)
+SELECT k.lead_id, k.contrat_id, l.prenom, l.nom, k.produit, st.n AS nombre_appels_avant_signature,
+  st.first_call AS date_premier_appel, st.first_connected AS date_premier_appel_connecte, k.date_signature,
+  (k.date_signature - CAST(st.first_call AS DATE))::INTEGER AS delai_premier_appel_signature,
+  CASE WHEN st.n > 1 THEN round(CAST(k.date_signature - CAST(st.first_call AS DATE) AS DECIMAL(20,0))
+       / CAST(st.n - 1 AS DECIMAL(20,0)), 2) END AS delai_moyen_entre_appels
+FROM stg_contracts k JOIN st ON k.lead_id = st.lead_id JOIN stg_leads l ON k.lead_id = l.lead_id
+WHERE k.statut <> 'annule'"""
+
+LEAD_FUNNEL_SQL = f"""WITH {_sql.staged_ctes()},
+st AS (
+  SELECT lead_id, count(*) AS n, count(*) FILTER (statut = 'connected') AS c FROM stg_calls
+  WHERE lead_id IS NOT NULL GROUP BY 1
+),
+act AS (SELECT lead_id, commercial_id FROM stg_contracts WHERE statut = 'actif' AND lead_id IS NOT NULL)
+SELECT l.lead_id, l.date_creation, l.source, l.commercial_assigne_id, a.commercial_id AS commercial_contrat_id,
+  1 AS created, CASE WHEN st.n IS NOT NULL THEN 1 ELSE 0 END AS contacted,
+  CASE WHEN coalesce(st.c, 0) >= 1 THEN 1 ELSE 0 END AS reached,
+  CASE WHEN coalesce(st.c, 0) >= 2 THEN 1 ELSE 0 END AS multiple_contacts,
+  CASE WHEN a.lead_id IS NOT NULL THEN 1 ELSE 0 END AS converted
+FROM stg_leads l LEFT JOIN st ON l.lead_id = st.lead_id LEFT JOIN act a ON l.lead_id = a.lead_id"""

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.parsing import (
     blank_to_null,
     is_blank,
@@ -288,3 +289,22 @@ def stage_all(commerciaux: DataFrame, leads: DataFrame, appels: DataFrame, contr
     calls = stage_calls(appels, staged_leads.rows, reps.rows)
     contracts = stage_contracts(contrats, appels, staged_leads.rows, reps.rows)
     return StagedTables(reps, staged_leads, calls, contracts)
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what each staging step returns.
+STAGE_REPS_SQL = f"WITH {_sql.staged_ctes()} SELECT * FROM stg_reps"
+STAGE_LEADS_SQL = f"WITH {_sql.staged_ctes()} SELECT * FROM stg_leads"
+STAGE_CALLS_SQL = f"WITH {_sql.staged_ctes()} SELECT * FROM stg_calls"
+STAGE_CONTRACTS_SQL = f"WITH {_sql.staged_ctes()} SELECT * FROM stg_contracts"
+CONTRACT_STAGING_REJECTS_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT kp.contrat_id,
+  CASE WHEN {_sql.bad('kp.contrat_id', 'kp.p_id')} OR {_sql.bad('kp.lead_id', 'kp.p_lead')}
+         OR {_sql.bad('kp.commercial_id', 'kp.p_rep')} OR {_sql.bad('kp.date_signature', 'kp.p_signed')}
+         OR {_sql.bad('kp.prime_annuelle', 'kp.p_premium')} THEN 'unparseable'
+       WHEN kp.p_lead IS NULL THEN 'no lead id'
+       WHEN f.first_call IS NULL THEN 'no call'
+       WHEN kp.p_signed IS NULL THEN 'no signature date'
+       WHEN kp.p_signed < CAST(f.first_call AS DATE) THEN 'signed before first call'
+  END AS reason
+FROM kp LEFT JOIN first_calls f ON kp.p_lead = f.lead_id
+WHERE reason IS NOT NULL"""
