@@ -72,14 +72,12 @@ def lead_call_stats(calls: DataFrame) -> DataFrame:
     )
 
 
-def rep_performance(reps: DataFrame, calls: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Scorecard, one row per staged rep row (idle reps included, repeated reps repeated).
+def rep_aggregates(calls: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per rep id: the additive pieces of the scorecard, one row per rep with calls or counted contracts.
 
-    Calls of the rep give volume, connect rate, distinct leads and talk time;
-    contracts credited to the rep with status 'actif' and a known lead give
-    the contract count and premiums.  ``taux_conversion_pct`` is contracts
-    over distinct contacted leads: 0 without leads, NULL with leads but no
-    contract.  ``ca_total`` and ``ca_actif`` are both the active premium sum.
+    Calls of the rep give volume, connected calls, distinct leads and talk
+    time; contracts credited to the rep with status 'actif' and a known lead
+    give the contract count and premium sum.
     """
     call_stats = (
         calls.filter(F.col("commercial_id").isNotNull())
@@ -89,7 +87,8 @@ def rep_performance(reps: DataFrame, calls: DataFrame, contracts: DataFrame) ->
             F.count_if(is_connected()).alias("appels_connectes"),
             F.count_distinct("lead_id").alias("leads_distincts_contactes"),
             F.sum("duree_secondes").alias("duree_totale_secondes"),
-            F.avg(F.when(is_connected(), F.col("duree_secondes"))).alias("duree_moy_connectes_secondes"),
+            F.sum(F.when(is_connected(), F.col("duree_secondes"))).alias("duree_connectes_sum"),
+            F.count(F.when(is_connected(), F.col("duree_secondes"))).alias("duree_connectes_n"),
         )
     )
     contract_stats = (
@@ -103,13 +102,23 @@ def rep_performance(reps: DataFrame, calls: DataFrame, contracts: DataFrame) ->
             F.count("prime_annuelle").alias("ca_n"),
         )
     )
-    joined = reps.join(call_stats, "commercial_id", "left").join(contract_stats, "commercial_id", "left")
+    return call_stats.join(contract_stats, "commercial_id", "full")
+
+
+def scorecard(reps: DataFrame, aggregates: DataFrame) -> DataFrame:
+    """The scorecard columns for every staged rep row, from :func:`rep_aggregates`.
+
+    Reps without activity get zeros.  ``taux_conversion_pct`` is contracts
+    over distinct contacted leads: 0 without leads, NULL with leads but no
+    contract.  ``ca_total`` and ``ca_actif`` are both the active premium sum.
+    """
+    joined = reps.join(aggregates, "commercial_id", "left")
     total = F.coalesce(F.col("total_appels"), F.lit(0))
     connected = F.coalesce(F.col("appels_connectes"), F.lit(0))
     leads = F.coalesce(F.col("leads_distincts_contactes"), F.lit(0))
     ca = F.coalesce(F.col("ca_sum"), F.lit(0)).cast(MONEY_SUM)
     conversion = F.when(leads == 0, F.lit(0).cast("decimal(10,2)")).otherwise(
-        F.when(F.col("nombre_contrats").isNotNull(), pct(F.col("nombre_contrats"), leads))
+        F.when(F.col("nombre_contrats") > 0, pct(F.col("nombre_contrats"), leads))
     )
     return joined.select(
         "commercial_id",
@@ -125,10 +134,21 @@ def rep_performance(reps: DataFrame, calls: DataFrame, contracts: DataFrame) ->
         ca.alias("ca_actif"),
         F.coalesce(F.col("ca_sum").cast("double") / F.col("ca_n"), F.lit(0.0)).alias("prime_moyenne"),
         F.coalesce(F.col("duree_totale_secondes"), F.lit(0)).cast("bigint").alias("duree_totale_secondes"),
-        F.coalesce(F.col("duree_moy_connectes_secondes"), F.lit(0.0)).alias("duree_moy_connectes_secondes"),
+        F.coalesce(F.col("duree_connectes_sum").cast("double") / F.col("duree_connectes_n"), F.lit(0.0)).alias(
+            "duree_moy_connectes_secondes"
+        ),
     )
 
 
+def rep_performance(reps: DataFrame, calls: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Scorecard, one row per staged rep row (idle reps included, repeated reps repeated).
+
+    Facts are aggregated per rep before the roster join
+    (:func:`rep_aggregates`), then shaped by :func:`scorecard`.
+    """
+    return scorecard(reps, rep_aggregates(calls, contracts))
+
+
 def rep_performance_order(df: DataFrame) -> DataFrame:
     """Presentation order of the scorecard: most contracts, then best conversion, NULL first."""
     return df.orderBy(F.desc_nulls_first("nombre_contrats"), F.desc_nulls_first("taux_conversion_pct"))

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crmfunnel.operators import analytics as AN
+from crmfunnel.operators import approx as X
 from crmfunnel.operators import audits as A
 from crmfunnel.operators import checks as C
+from crmfunnel.operators import identity as ID
+from crmfunnel.operators import models as ML
 from crmfunnel.operators import marts as M
 from crmfunnel.operators import staging as S
 from crmfunnel.operators.staging import Staged, StagedTables, stage_all
@@ -299,3 +302,61 @@ def daily_rep_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def longest_call_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return AN.longest_call_gap(_staged(spark, source_dir).calls.rows)
+
+
+def streaming_late_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls arriving more than a day behind the latest call time already seen."""
+    return A.late_calls(_raw(spark, source_dir).appels)
+
+
+def approx_distinct_leads_per_rep(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.approx_distinct_leads_per_rep(_staged(spark, source_dir).calls.rows)
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.approx_duration_quantiles(_staged(spark, source_dir).calls.rows)
+
+
+def approx_frequent_phones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.frequent_phones(_raw(spark, source_dir).leads)
+
+
+REVIEW_SEED = 20250101
+
+
+def sampled_call_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """1% sample of staged calls for manual review, with a fixed seed."""
+    return X.sampled_calls(_staged(spark, source_dir).calls.rows, REVIEW_SEED)
+
+
+# ---------------------------------------------------------------- clusters and models
+
+
+def lead_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ID.lead_identity_clusters(_staged(spark, source_dir).leads.rows)
+
+
+def _store_metric(spark: SparkSession, model: str, auc: float) -> None:
+    metrics = spark.createDataFrame([(model, "held_out_auc", auc)], "model string, metric string, value double")
+    TableStore(spark).write(metrics, "models", f"{model}_metrics", materialize_first=False)
+
+
+def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead scores; the held-out AUC is stored in models.conversion_propensity_metrics."""
+    st = _checkpointed_staging(spark, _raw(spark, source_dir))
+    scored = ML.conversion_propensity(st["leads"], st["appels"], st["contrats"])
+    _store_metric(spark, "conversion_propensity", scored.held_out_auc)
+    return scored.scores
+
+
+def call_connect_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Call scores; the held-out AUC is stored in models.call_connect_model_metrics."""
+    st = _checkpointed_staging(spark, _raw(spark, source_dir))
+    scored = ML.call_connect_model(st["appels"], st["leads"])
+    _store_metric(spark, "call_connect_model", scored.held_out_auc)
+    return scored.scores
+
+
+def rep_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _checkpointed_staging(spark, _raw(spark, source_dir))
+    return ML.rep_segments(M.rep_performance(st["commerciaux"], st["appels"], st["contrats"]))

@@ -47,12 +47,34 @@ def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
     return rel.columns, Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_off(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that differ only by float rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same(df, con, sql: str) -> None:
     cols, expected = duck_rows(con, sql)
     assert list(df.columns) == cols, (df.columns, cols)
     got = spark_rows(df)
-    missing = expected - got
-    extra = got - expected
+    missing, extra = _pair_off(expected - got, got - expected)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
