@@ -16,8 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.parsing import is_blank, parse_timestamp
 from crmfunnel.operators import audits as A
 from crmfunnel.operators.marts import is_connected
@@ -26,7 +28,8 @@ from crmfunnel.schemas import RAW_COLUMNS, raw_schema
 from crmfunnel.sources.store import TableStore
 from crmfunnel.streaming.changelog import BATCH, Changelog, appended
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def read_call_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -165,7 +168,7 @@ def start_hourly_call_volume(
     the session time zone never shifts an hour.
     """
     t = parse_timestamp("date_appel")
-    instant = F.timestamp_seconds(F.timestamp_diff("SECOND", _EPOCH, t))
+    instant = F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), t))
     counts = (
         calls.select(instant.alias("call_instant"), "statut")
         .filter(F.col("call_instant").isNotNull())
@@ -173,7 +176,7 @@ def start_hourly_call_volume(
         .groupBy(F.window("call_instant", "1 hour"), "statut")
         .agg(F.count(F.lit(1)).alias("n_calls"))
         .select(
-            F.timestamp_add("SECOND", F.unix_seconds(F.col("window.start")), _EPOCH).alias("window_start"),
+            F.timestamp_add("SECOND", F.unix_seconds(F.col("window.start")), _epoch()).alias("window_start"),
             "statut",
             "n_calls",
         )
@@ -251,11 +254,36 @@ def start_campaign_regressions(calls: DataFrame, output: str, checkpoint: str, t
 
 
 def campaign_regressions(spark: SparkSession, output: str) -> DataFrame:
-    touched = spark.read.option("basePath", f"{output}/touched").parquet(f"{output}/touched/{BATCH}=*")
+    touched_schema = "_lead_null boolean, _lead_key string, batch_id bigint"
+    touched = spark.read.schema(touched_schema).option("basePath", f"{output}/touched").parquet(
+        f"{output}/touched/{BATCH}=*"
+    )
     latest = touched.groupBy("_lead_null", "_lead_key").agg(F.max(BATCH).alias(BATCH))
-    rows = spark.read.option("basePath", f"{output}/regressions").parquet(f"{output}/regressions/{BATCH}=*")
+    # Batches that found no regression wrote no data file, so the schema is given.
+    schema = A.campaign_regressions(spark.createDataFrame([], raw_schema("appels"))).schema.add(BATCH, T.LongType())
+    rows = spark.read.schema(schema).option("basePath", f"{output}/regressions").parquet(
+        f"{output}/regressions/{BATCH}=*"
+    )
     rows = rows.withColumn("_lead_null", F.col("lead_id").isNull()).withColumn(
         "_lead_key", F.coalesce("lead_id", F.lit(""))
     )
     current = rows.join(latest, ["_lead_null", "_lead_key", BATCH], "inner")
     return current.drop("_lead_null", "_lead_key", BATCH)
+
+
+# Reference SQL (DuckDB, over the raw tables) for the final state of the call streams.
+HOURLY_CALL_VOLUME_SQL = f"""
+SELECT date_trunc('hour', {_sql.ts('date_appel')}) AS window_start, statut, count(*) AS n_calls
+FROM appels WHERE {_sql.ts('date_appel')} IS NOT NULL GROUP BY 1, 2"""
+
+LEAD_FUNNEL_STATE_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT lead_id, count(*) AS n_calls, count(*) FILTER (statut = 'connected') AS connected_calls,
+       CASE WHEN count(*) FILTER (statut = 'connected') >= 1 THEN 1 ELSE 0 END AS reached,
+       CASE WHEN count(*) FILTER (statut = 'connected') >= 2 THEN 1 ELSE 0 END AS multiple_contacts,
+       max(date_appel) AS last_call
+FROM stg_calls WHERE lead_id IS NOT NULL GROUP BY lead_id"""
+
+REP_SCORECARD_SQL = f"""WITH {_sql.staged_ctes()}
+SELECT commercial_id, count(*) AS total_appels, count(*) FILTER (statut = 'connected') AS appels_connectes,
+       count(DISTINCT lead_id) AS leads_distincts_contactes, coalesce(sum(duree_secondes), 0)::BIGINT AS duree_totale_secondes
+FROM stg_calls WHERE commercial_id IS NOT NULL GROUP BY commercial_id"""
