@@ -18,8 +18,6 @@ from crmfunnel.schemas import DATE_SHAPE, MONEY, TIMESTAMP_SHAPE
 # carriage return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\u000b"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,55 +41,67 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (c == "")
 
 
-def parse_long(c: Column | str, *, cleaned: bool = False) -> Column:
-    """64-bit integer from text such as ``' 42 '``; NULL when blank or not an integer.
+# Spark's casts from text ignore surrounding white space themselves, so each
+# parser is one anchored pattern (which admits exactly the white space listed
+# above around the value) guarding one try_cast.  No intermediate strings are
+# built per cell.
+_WS = r"[ \t\n\r\f\x0B]*"
+_INTEGER_TEXT = rf"^{_WS}[+-]?[0-9]+{_WS}\z"
+_DECIMAL_TEXT = rf"^{_WS}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){_WS}\z"
+_BLANK_TEXT = rf"^{_WS}\z"
+_TIMESTAMP_TEXT = rf"^{_WS}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{_WS}\z"
+_DATE_TEXT = rf"^{_WS}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_WS}\z"
 
-    ``cleaned=True`` skips stripping for input already passed through
-    :func:`blank_to_null` (every parser takes this flag).
-    """
-    t = _col(c) if cleaned else blank_to_null(c)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+
+def parse_long(c: Column | str) -> Column:
+    """64-bit integer from text such as ``' 42 '``; NULL when blank or not an integer."""
+    c = _col(c)
+    return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("bigint"))
 
 
-def parse_int(c: Column | str, *, cleaned: bool = False) -> Column:
+def parse_int(c: Column | str) -> Column:
     """32-bit integer from text; NULL when blank, not an integer or out of range."""
-    t = _col(c) if cleaned else blank_to_null(c)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int"))
+    c = _col(c)
+    return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("int"))
 
 
-def parse_timestamp(
-    c: Column | str, *, trim: bool = True, allow_date: bool = False, cleaned: bool = False
-) -> Column:
+def parse_timestamp(c: Column | str, *, trim: bool = True, allow_date: bool = False) -> Column:
     """Zoneless timestamp from ``yyyy-MM-dd HH:mm:ss`` text naming a real calendar moment.
 
     ``allow_date`` also accepts a bare ``yyyy-MM-dd`` as midnight; ``trim=False``
     rejects surrounding white space.  Impossible values (30 February, hour 24)
     give NULL.
     """
-    t = blank_to_null(c) if trim and not cleaned else _col(c)
-    shape = t.rlike(TIMESTAMP_SHAPE)
+    c = _col(c)
+    shape = c.rlike(_TIMESTAMP_TEXT if trim else TIMESTAMP_SHAPE)
     if allow_date:
-        shape = shape | t.rlike(DATE_SHAPE)
-    return F.when(shape, t.try_cast("timestamp_ntz"))
+        shape = shape | c.rlike(_DATE_TEXT if trim else DATE_SHAPE)
+    return F.when(shape, c.try_cast("timestamp_ntz"))
 
 
-def parse_date(c: Column | str, *, trim: bool = True, cleaned: bool = False) -> Column:
+def parse_date(c: Column | str, *, trim: bool = True) -> Column:
     """Calendar date from ``yyyy-MM-dd`` text naming a real day."""
-    t = blank_to_null(c) if trim and not cleaned else _col(c)
-    return F.when(t.rlike(DATE_SHAPE), t.try_cast("date"))
+    c = _col(c)
+    return F.when(c.rlike(_DATE_TEXT if trim else DATE_SHAPE), c.try_cast("date"))
 
 
-def parse_premium(c: Column | str, *, cleaned: bool = False) -> Column:
+def parse_premium(c: Column | str) -> Column:
     """Signed decimal amount rounded half away from zero to cents, as decimal(18,2).
 
     A decimal comma (``849,90``), an exponent or an amount too large for the
     type gives NULL.
     """
-    t = _col(c) if cleaned else blank_to_null(c)
-    exact = t.try_cast("decimal(38,18)")
-    return F.when(t.rlike(_DECIMAL_TEXT), F.round(exact, 2).try_cast(MONEY))
+    c = _col(c)
+    exact = c.try_cast("decimal(38,18)")
+    return F.when(c.rlike(_DECIMAL_TEXT), F.round(exact, 2).try_cast(MONEY))
+
+
+def has_text(c: Column | str) -> Column:
+    """True when the cell holds something other than white space."""
+    c = _col(c)
+    return c.isNotNull() & ~c.rlike(_BLANK_TEXT)
 
 
 def unparseable(raw: Column | str, parsed: Column) -> Column:
     """True when the raw cell holds text (after stripping) that the parser rejected."""
-    return blank_to_null(raw).isNotNull() & parsed.isNull()
+    return has_text(raw) & parsed.isNull()

@@ -1,19 +1,16 @@
 """Reference resolution: keep a foreign key only when its parent exists.
 
 A left join from child to parent that selects the parent's key turns an
-invalid reference into NULL and repeats the child once per matching parent
-row.  Done naively it has two scale problems, both handled here:
-
-* the parent side can hold the same key many times; it is reduced to one
-  row per key with a multiplicity before the join, so the join is
-  many-to-one and the repeat happens as a cheap ``explode`` afterwards;
-* every child row with a NULL key hashes to the same reducer.  Those rows
-  can never match, so they are spread over :data:`NULL_KEY_SPREAD`
-  partitions by a hash of their content before the shuffle.
-
-Hot non-NULL keys (one lead holding a large share of calls) are split by
-adaptive execution's skew-join handling, which can split the child side of a
-left outer join.
+invalid reference into NULL and repeats the child once per parent row that
+holds the key (the raw tables enforce no key, and the repeat is part of the
+staging contract).  Only the parent's key column is shuffled.
+
+Every child row with a NULL key would hash to the same reducer.  Those rows
+can never match, so they are spread over :data:`NULL_KEY_SPREAD` partitions
+by a hash of their content before the shuffle.  Hot non-NULL keys (one lead
+holding a large share of calls) are split by adaptive execution's skew-join
+handling, which can split the child side of a left outer join, and a parent
+side measured small at run time is broadcast instead of shuffled.
 """
 
 from __future__ import annotations
@@ -24,33 +21,23 @@ from pyspark.sql import functions as F
 NULL_KEY_SPREAD = 64
 
 
-def key_multiplicity(parent: DataFrame, parent_key: str, alias: str = "_ref_key") -> DataFrame:
-    """One row per non-NULL parent key with ``_ref_rows``, the number of parent rows holding it."""
-    return (
-        parent.filter(F.col(parent_key).isNotNull())
-        .groupBy(F.col(parent_key).alias(alias))
-        .agg(F.count(F.lit(1)).alias("_ref_rows"))
-    )
-
-
 def resolve_reference(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """``df`` with ``key`` nulled where no parent row has it, repeated once per matching parent row."""
     # The parent side's bucket is always 0.  It is written as an expression of
     # the key rather than a literal so that it stays a join key, and the
     # shuffle hashes on (key, bucket) for both sides.
-    counts = key_multiplicity(parent, parent_key).withColumn(
-        "_ref_bucket", F.pmod(F.xxhash64("_ref_key"), F.lit(1))
+    keys = (
+        parent.select(F.col(parent_key).alias("_ref_key"))
+        .filter(F.col("_ref_key").isNotNull())
+        .withColumn("_ref_bucket", F.pmod(F.xxhash64("_ref_key"), F.lit(1)))
     )
     spread = F.when(
         F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
     ).otherwise(F.lit(0))
     child = df.withColumn("_ref_bucket_child", spread)
     joined = child.join(
-        counts,
+        keys,
         (F.col(key) == F.col("_ref_key")) & (F.col("_ref_bucket_child") == F.col("_ref_bucket")),
         "left",
     )
-    copies = F.coalesce(F.col("_ref_rows"), F.lit(1))
-    out = joined.withColumn(key, F.col("_ref_key"))
-    out = out.withColumn("_ref_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
-    return out.select(*df.columns)
+    return joined.withColumn(key, F.col("_ref_key")).select(*df.columns)

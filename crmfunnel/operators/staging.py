@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.parsing import (
-    blank_to_null,
+    has_text,
     is_blank,
     parse_date,
     parse_int,
@@ -77,36 +77,58 @@ class Staged:
 
 Parser = Callable[..., Column]
 
+# Typed output column -> (raw column, parser), per table.
+REP_PARSERS: dict[str, tuple[str, Parser]] = {"commercial_id": ("id", parse_long)}
+LEAD_PARSERS: dict[str, tuple[str, Parser]] = {
+    "lead_id": ("lead_id", parse_long),
+    "date_creation": ("date_creation", parse_timestamp),
+    "commercial_assigne_id": ("commercial_assigne_id", parse_long),
+}
+CALL_PARSERS: dict[str, tuple[str, Parser]] = {
+    "appel_id": ("appel_id", parse_long),
+    "lead_id": ("lead_id", parse_long),
+    "commercial_id": ("commercial_id", parse_long),
+    "date_appel": ("date_appel", parse_timestamp),
+    "duree_secondes": ("duree_secondes", parse_int),
+    "campagne_id": ("campagne_id", parse_int),
+}
+CONTRACT_PARSERS: dict[str, tuple[str, Parser]] = {
+    "contrat_id": ("contrat_id", parse_long),
+    "lead_id": ("lead_id", parse_long),
+    "commercial_id": ("commercial_id", parse_long),
+    "date_signature": ("date_signature", parse_date),
+    "prime_annuelle": ("prime_annuelle", parse_premium),
+}
+
+
+def _failed(src: str, out: str) -> Column:
+    # The cheap NULL test first: the text test only runs for cells that gave no value.
+    return F.col(out).isNull() & has_text(F.col(f"raw_{src}"))
+
 
 def _typed(raw: DataFrame, table: str, parsers: dict[str, tuple[str, Parser]]) -> DataFrame:
-    """Raw columns prefixed ``raw_``, parsed columns, and the list of columns that failed.
+    """Raw columns prefixed ``raw_``, parsed columns, and ``_parsed_ok``.
 
-    Three projections, so that each cell is stripped once and parsed once;
-    the optimizer keeps them apart rather than duplicate the string work.
+    ``_parsed_ok`` is false when some cell holds text its parser rejected.
+    The list of rejected columns is only built for those rows (:func:`_split`),
+    so the rows that stage pay for one boolean, not an array.
     """
-    sources = sorted({src for src, _ in parsers.values()})
-    cleaned = raw.select(
+    parsed = raw.select(
         *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS[table]],
-        *[blank_to_null(c).alias(f"_clean_{c}") for c in sources],
-    )
-    parsed = cleaned.select(
-        "*", *[parse(F.col(f"_clean_{src}"), cleaned=True).alias(out) for out, (src, parse) in parsers.items()]
+        *[parse(F.col(src)).alias(out) for out, (src, parse) in parsers.items()],
     )
-    failures = [
-        F.when(F.col(f"_clean_{src}").isNotNull() & F.col(out).isNull(), F.lit(src))
-        for out, (src, _) in parsers.items()
-    ]
-    return parsed.select(
-        *[f"raw_{c}" for c in RAW_COLUMNS[table]],
-        *parsers.keys(),
-        F.array_compact(F.array(*failures)).alias(REJECTED),
-    )
-
-
-def _split(typed: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    ok = typed.filter(F.size(REJECTED) == 0)
-    bad = typed.filter(F.size(REJECTED) > 0).select(
-        *[F.col(f"raw_{c}").alias(c) for c in RAW_COLUMNS[table]], REJECTED
+    failures = [_failed(src, out) for out, (src, _) in parsers.items()]
+    any_failed = failures[0]
+    for f in failures[1:]:
+        any_failed = any_failed | f
+    return parsed.withColumn("_parsed_ok", ~any_failed)
+
+
+def _split(typed: DataFrame, table: str, parsers: dict[str, tuple[str, Parser]]) -> tuple[DataFrame, DataFrame]:
+    ok = typed.filter(F.col("_parsed_ok"))
+    rejected = F.array_compact(F.array(*[F.when(_failed(src, out), F.lit(src)) for out, (src, _) in parsers.items()]))
+    bad = typed.filter(~F.col("_parsed_ok")).select(
+        *[F.col(f"raw_{c}").alias(c) for c in RAW_COLUMNS[table]], rejected.alias(REJECTED)
     )
     return ok, bad
 
@@ -118,8 +140,7 @@ def stage_reps(raw_reps: DataFrame) -> Staged:
     Repeated rows are kept.
     """
     kept = raw_reps.filter(~is_blank("id"))
-    typed = _typed(kept, "commerciaux", {"commercial_id": ("id", parse_long)})
-    ok, bad = _split(typed, "commerciaux")
+    ok, bad = _split(_typed(kept, "commerciaux", REP_PARSERS), "commerciaux", REP_PARSERS)
     rows = ok.select("commercial_id", F.col("raw_email").alias("email"), F.col("raw_nom").alias("nom"))
     return Staged(rows, bad)
 
@@ -132,16 +153,7 @@ def stage_leads(raw_leads: DataFrame, reps: DataFrame) -> Staged:
     deduplicated.
     """
     kept = raw_leads.filter(~is_blank("lead_id"))
-    typed = _typed(
-        kept,
-        "leads",
-        {
-            "lead_id": ("lead_id", parse_long),
-            "date_creation": ("date_creation", parse_timestamp),
-            "commercial_assigne_id": ("commercial_assigne_id", parse_long),
-        },
-    )
-    ok, bad = _split(typed, "leads")
+    ok, bad = _split(_typed(kept, "leads", LEAD_PARSERS), "leads", LEAD_PARSERS)
     rows = ok.select(
         "lead_id",
         *[F.col(f"raw_{c}").alias(c) for c in ("prenom", "nom", "telephone", "email")],
@@ -162,19 +174,7 @@ def stage_calls(raw_calls: DataFrame, leads: DataFrame, reps: DataFrame) -> Stag
     rows and k staged rep rows appears max(j,1) x max(k,1) times.
     ``commercial_email`` is dropped.
     """
-    typed = _typed(
-        raw_calls,
-        "appels",
-        {
-            "appel_id": ("appel_id", parse_long),
-            "lead_id": ("lead_id", parse_long),
-            "commercial_id": ("commercial_id", parse_long),
-            "date_appel": ("date_appel", parse_timestamp),
-            "duree_secondes": ("duree_secondes", parse_int),
-            "campagne_id": ("campagne_id", parse_int),
-        },
-    )
-    ok, bad = _split(typed, "appels")
+    ok, bad = _split(_typed(raw_calls, "appels", CALL_PARSERS), "appels", CALL_PARSERS)
     rows = ok.select(
         "appel_id",
         "lead_id",
@@ -206,17 +206,7 @@ def first_raw_calls(raw_calls: DataFrame) -> DataFrame:
 
 
 def _typed_contracts(raw_contracts: DataFrame) -> DataFrame:
-    return _typed(
-        raw_contracts,
-        "contrats",
-        {
-            "contrat_id": ("contrat_id", parse_long),
-            "lead_id": ("lead_id", parse_long),
-            "commercial_id": ("commercial_id", parse_long),
-            "date_signature": ("date_signature", parse_date),
-            "prime_annuelle": ("prime_annuelle", parse_premium),
-        },
-    )
+    return _typed(raw_contracts, "contrats", CONTRACT_PARSERS)
 
 
 def stage_contracts(raw_contracts: DataFrame, raw_calls: DataFrame, leads: DataFrame, reps: DataFrame) -> Staged:
@@ -229,7 +219,7 @@ def stage_contracts(raw_contracts: DataFrame, raw_calls: DataFrame, leads: DataF
     that no staged row carries become NULL, with one row per matching staged
     lead and rep row.  Premiums are rounded half away from zero to cents.
     """
-    ok, bad = _split(_typed_contracts(raw_contracts), "contrats")
+    ok, bad = _split(_typed_contracts(raw_contracts), "contrats", CONTRACT_PARSERS)
     firsts = first_raw_calls(raw_calls)
     signed = (
         ok.join(firsts, "lead_id", "inner")
@@ -260,7 +250,7 @@ def contract_staging_rejects(raw_contracts: DataFrame, raw_calls: DataFrame) ->
     firsts = first_raw_calls(raw_calls).withColumnRenamed("lead_id", "first_lead_id")
     joined = typed.join(firsts, F.col("lead_id") == F.col("first_lead_id"), "left")
     reason = (
-        F.when(F.size(REJECTED) > 0, F.lit("unparseable"))
+        F.when(~F.col("_parsed_ok"), F.lit("unparseable"))
         .when(F.col("lead_id").isNull(), F.lit("no lead id"))
         .when(F.col("first_call").isNull(), F.lit("no call"))
         .when(F.col("date_signature").isNull(), F.lit("no signature date"))
