@@ -184,20 +184,41 @@ MART_CHECKS: list[Check] = [
 ]
 
 
-def _row_rule(check: Check) -> Column:
-    """Aggregate counting the failures of a row-level check over its table."""
+def _row_failure(check: Check) -> Column:
+    """True on a row that fails a row-level check."""
     c = F.col(check.column)
     if check.kind == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if check.kind == "regex":
-        return F.count_if(c.isNotNull() & ~c.rlike(check.values[0]))
+        return c.isNotNull() & ~c.rlike(check.values[0])
     if check.kind == "range":
-        return F.count_if(c.isNotNull() & ~c.between(check.low, check.high))
-    if check.kind == "accepted_values":
-        return F.count_distinct(F.when(~c.isin(*check.values), c))
+        return c.isNotNull() & ~c.between(check.low, check.high)
     raise ValueError(check.kind)
 
 
+def _tagged(df: DataFrame, entries: list[tuple[int, Column, Column]]) -> DataFrame:
+    """One (check_id, value) row per entry whose condition holds, from one pass over ``df``."""
+    return df.select(
+        F.inline(
+            F.array_compact(
+                F.array(
+                    *[
+                        F.when(cond, F.struct(F.lit(i).alias("check_id"), value.cast("string").alias("value")))
+                        for i, cond, value in entries
+                    ]
+                )
+            )
+        )
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for p in parts:
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
 def run_checks(tables: dict[str, DataFrame], checks: list[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Evaluate ``checks`` and return one row per check in :data:`REPORT_SCHEMA`.
 
@@ -206,71 +227,87 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check], parents: dict[
     uniqueness check fails once per repeated value and an accepted-values
     check once per distinct value outside its list; the others fail once per
     row.
+
+    However many checks there are, the work is three pipelines, each reading
+    every table once: failing cells of row rules are tagged with their check
+    and counted together; the values of uniqueness and accepted-value checks
+    are grouped together by (check, value); and all references are matched
+    in one anti join on (check, key), with child keys pre-aggregated so a
+    hot key travels as one row with its count.
     """
     parents = parents or tables
-    parts: list[DataFrame] = []
+    spark = next(iter(tables.values())).sparkSession
     by_table: dict[str, list[tuple[int, Check]]] = {}
     for i, check in enumerate(checks):
         by_table.setdefault(check.table, []).append((i, check))
+
+    failing, valued, children = [], [], []
     for table, items in by_table.items():
         df = tables[table]
-        row_items = [(i, c) for i, c in items if c.kind in ("not_null", "regex", "range", "accepted_values")]
-        if row_items:
-            agg = df.agg(*[_row_rule(c).alias(f"_c{i}") for i, c in row_items])
-            parts.append(
-                agg.select(
-                    F.inline(
-                        F.array(
-                            *[
-                                F.struct(F.lit(i).alias("check_id"), F.col(f"_c{i}").cast("bigint").alias("failures"))
-                                for i, _ in row_items
-                            ]
-                        )
-                    )
-                )
-            )
-        unique_items = [(i, c) for i, c in items if c.kind == "unique"]
-        if unique_items:
-            pairs = df.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(F.lit(i).alias("check_id"), F.col(c.column).cast("string").alias("value"))
-                            for i, c in unique_items
-                        ]
-                    )
-                )
-            ).filter(F.col("value").isNotNull())
-            repeated = (
-                pairs.groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-            )
-            counted = repeated.groupBy("check_id").agg(F.count(F.lit(1)).alias("failures"))
-            present = df.sparkSession.createDataFrame([(i,) for i, _ in unique_items], "check_id int")
-            parts.append(
-                present.join(counted, "check_id", "left").select(
-                    "check_id", F.coalesce(F.col("failures"), F.lit(0)).alias("failures")
-                )
-            )
+        rows = [(i, _row_failure(c), F.lit(None)) for i, c in items if c.kind in ("not_null", "regex", "range")]
+        values = [
+            (i, F.col(c.column).isNotNull(), F.col(c.column)) for i, c in items if c.kind == "unique"
+        ] + [
+            (i, F.col(c.column).isNotNull() & ~F.col(c.column).isin(*c.values), F.col(c.column))
+            for i, c in items
+            if c.kind == "accepted_values"
+        ]
+        refs = []
         for i, c in items:
-            if c.kind != "relationship":
-                continue
-            where = ~is_blank(c.column) if c.skip_blank else None
-            orphans = check_relationship(df, c.column, parents[c.parent], c.parent_field, where)
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(i).alias("check_id"), "failures"))
-    results = parts[0]
-    for p in parts[1:]:
-        results = results.unionByName(p)
-    spark = results.sparkSession
+            if c.kind == "relationship":
+                cond = F.col(c.column).isNotNull()
+                if c.skip_blank:
+                    cond = cond & ~is_blank(c.column)
+                refs.append((i, cond, F.col(c.column)))
+        if rows:
+            failing.append(_tagged(df, rows).select("check_id"))
+        if values:
+            valued.append(_tagged(df, values))
+        if refs:
+            children.append(_tagged(df, refs))
+
+    results = []
+    if failing:
+        results.append(_union(failing).groupBy("check_id").agg(F.count(F.lit(1)).alias("failures")))
+    if valued:
+        counts = _union(valued).groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("n"))
+        kinds = spark.createDataFrame(
+            [(i, c.kind) for i, c in enumerate(checks) if c.kind in ("unique", "accepted_values")],
+            "check_id int, kind string",
+        )
+        flagged = counts.join(F.broadcast(kinds), "check_id").filter(
+            (F.col("kind") == "accepted_values") | (F.col("n") > 1)
+        )
+        results.append(flagged.groupBy("check_id").agg(F.count(F.lit(1)).alias("failures")))
+    if children:
+        child_keys = _union(children).groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("n"))
+        parent_keys = _union(
+            [
+                parents[c.parent]
+                .select(F.lit(i).alias("check_id"), F.col(c.parent_field).cast("string").alias("value"))
+                .filter(F.col("value").isNotNull())
+                for i, c in enumerate(checks)
+                if c.kind == "relationship"
+            ]
+        ).distinct()
+        orphans = child_keys.join(parent_keys, ["check_id", "value"], "left_anti")
+        results.append(orphans.groupBy("check_id").agg(F.sum("n").alias("failures")))
+
     meta = spark.createDataFrame(
         [(i, c.layer, c.table, c.column, _check_name(c), c.severity) for i, c in enumerate(checks)],
         "check_id int, layer string, table_name string, column_name string, check_name string, severity string",
     )
-    report = meta.join(results, "check_id", "left")
+    report = meta
+    if results:
+        report = meta.join(_union(results), "check_id", "left")
+    else:
+        report = meta.withColumn("failures", F.lit(0))
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
     status = (
-        F.when(F.col("failures") == 0, F.lit("pass")).when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("fail"))
+        F.when(failures == 0, F.lit("pass")).when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("fail"))
     )
     return report.select(
-        "layer", "table_name", "column_name", "check_name", "severity", F.col("failures").cast("bigint"), status.alias("status")
+        "layer", "table_name", "column_name", "check_name", "severity", failures.alias("failures"), status.alias("status")
     )
 
 

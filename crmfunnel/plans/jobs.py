@@ -191,11 +191,14 @@ def staged_range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.staged_range_checks(st.calls.rows, st.contracts.rows)
 
 
-def _checkpointed_staging(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
-    """The four staged tables, each computed once into the checkpoint folder, in dependency order.
-
-    The check suites read every table several times; cutting the lineage
-    here keeps staging from being recomputed per check.
+def _materialized_staging(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
+    """The four staged tables, each written once under the checkpoint folder, in dependency order.
+
+    The check suites and the models read every staged table several times,
+    from concurrent stages.  Writing each table eagerly computes staging
+    exactly once (a cache would be filled by whichever stage gets there
+    first, after the others had already started computing it too), and
+    later tables are staged from the stored earlier ones.
     """
     store = TableStore(spark)
     reps = store.materialize(S.stage_reps(raw.commerciaux).rows)
@@ -207,14 +210,14 @@ def _checkpointed_staging(spark: SparkSession, raw: RawTables) -> dict[str, Data
 
 def _materialized_models(spark: SparkSession, raw: RawTables) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     store = TableStore(spark)
-    staged = _checkpointed_staging(spark, raw)
+    staged = _materialized_staging(spark, raw)
     scorecard = store.materialize(M.rep_performance(staged["commerciaux"], staged["appels"], staged["contrats"]))
     cycle = store.materialize(M.sales_cycle(staged["contrats"], staged["appels"], staged["leads"]))
     return staged, scorecard, cycle
 
 
 def staging_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.staging_quality_checks(_checkpointed_staging(spark, _raw(spark, source_dir)))
+    return C.staging_quality_checks(_materialized_staging(spark, _raw(spark, source_dir)))
 
 
 def mart_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,7 +346,7 @@ def _store_metric(spark: SparkSession, model: str, auc: float) -> None:
 
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lead scores; the held-out AUC is stored in models.conversion_propensity_metrics."""
-    st = _checkpointed_staging(spark, _raw(spark, source_dir))
+    st = _materialized_staging(spark, _raw(spark, source_dir))
     scored = ML.conversion_propensity(st["leads"], st["appels"], st["contrats"])
     _store_metric(spark, "conversion_propensity", scored.held_out_auc)
     return scored.scores
@@ -351,12 +354,12 @@ def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def call_connect_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Call scores; the held-out AUC is stored in models.call_connect_model_metrics."""
-    st = _checkpointed_staging(spark, _raw(spark, source_dir))
+    st = _materialized_staging(spark, _raw(spark, source_dir))
     scored = ML.call_connect_model(st["appels"], st["leads"])
     _store_metric(spark, "call_connect_model", scored.held_out_auc)
     return scored.scores
 
 
 def rep_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = _checkpointed_staging(spark, _raw(spark, source_dir))
+    st = _materialized_staging(spark, _raw(spark, source_dir))
     return ML.rep_segments(M.rep_performance(st["commerciaux"], st["appels"], st["contrats"]))

@@ -7,9 +7,11 @@ their files outlive a session and any later session can re-register them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crmfunnel.session import ensure_checkpoint_dir
+from crmfunnel.session import checkpoint_root
 
 
 def _quote(identifier: str) -> str:
@@ -29,10 +31,10 @@ class TableStore:
     def write(self, df: DataFrame, layer: str, name: str, *, materialize_first: bool = True) -> DataFrame:
         """Replace ``layer.name`` with ``df`` and return the stored table.
 
-        With ``materialize_first`` the result is first checkpointed to the
-        session's checkpoint directory, so a failure while computing it (a
-        ragged input file, a lost job) leaves the previous table untouched;
-        the overwrite then only copies finished data.
+        With ``materialize_first`` the result is first written under the
+        session's checkpoint folder (:meth:`materialize`), so a failure while
+        computing it (a lost job, bad input) leaves the previous table
+        untouched; the overwrite then only copies finished data.
         """
         if materialize_first:
             df = self.materialize(df)
@@ -42,9 +44,15 @@ class TableStore:
         return self.read(layer, name)
 
     def materialize(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once into the session's shared checkpoint folder and cut its lineage."""
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        """Compute ``df`` once into Parquet under the shared checkpoint folder and read it back.
+
+        This cuts the lineage like ``DataFrame.checkpoint`` but computes the
+        plan only once and stores it columnar; the files are on shared
+        storage, so losing an executor loses nothing.
+        """
+        path = f"{checkpoint_root(self.spark)}/crmfunnel-materialized/{self.spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
