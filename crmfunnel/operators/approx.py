@@ -8,7 +8,7 @@ of the data, in the final aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmfunnel.functions.parsing import is_blank
@@ -57,16 +57,42 @@ def frequent_phones(raw_leads: DataFrame, min_share: float = 0.00075) -> DataFra
     )
 
 
+# Identical rows held more often than this get their sampled count from a
+# normal draw instead of one coin per copy.
+EXACT_COPIES = 64
+
+
+def _uniform(*cols: Column) -> Column:
+    """A number in (0, 1) that depends only on ``cols``."""
+    return (F.pmod(F.xxhash64(*cols), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+
+
 def sampled_calls(calls: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:
     """A reproducible Bernoulli sample: each staged call row kept independently with ``fraction``.
 
-    A row is kept when a hash of the seed, its values and its occurrence
-    number among identical rows falls below the fraction, so the sample
-    depends only on the seed and the data, never on partitioning or task
-    retries, and repeated rows are drawn independently.
+    Identical rows are counted first (``n`` copies, combined map-side, so
+    even a row repeated a billion times is one record), and each distinct
+    row then draws how many of its copies are kept from Binomial(n,
+    fraction): one coin per copy up to :data:`EXACT_COPIES`, a normal draw
+    (Box-Muller) beyond.  Every draw is a hash of the seed, the row and the
+    copy number, so the sample depends only on the seed and the data, never
+    on partitioning or task retries.
     """
     cols = [F.col(c) for c in calls.columns]
-    occurrence = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    numbered = calls.withColumn("_occurrence", occurrence)
-    draw = F.pmod(F.xxhash64(F.lit(seed), *cols, F.col("_occurrence")), F.lit(1_000_000))
-    return numbered.filter(draw < F.lit(int(round(fraction * 1_000_000)))).drop("_occurrence")
+    counted = calls.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    coins = F.aggregate(
+        F.sequence(F.lit(1), F.least(n, F.lit(EXACT_COPIES)).cast("int")),
+        F.lit(0),
+        lambda acc, i: acc + F.when(_uniform(F.lit(seed), *cols, i) < F.lit(fraction), 1).otherwise(0),
+    )
+    u1 = _uniform(F.lit(seed), F.lit("normal-1"), *cols)
+    u2 = _uniform(F.lit(seed), F.lit("normal-2"), *cols)
+    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * 3.141592653589793 * u2)
+    mean = n * F.lit(fraction)
+    normal = F.round(mean + F.sqrt(mean * F.lit(1.0 - fraction)) * z)
+    kept = F.when(n <= EXACT_COPIES, coins).otherwise(F.greatest(F.lit(0), F.least(n, normal)).cast("int"))
+    drawn = counted.withColumn("_kept", kept).filter(F.col("_kept") > 0)
+    return drawn.select(
+        *calls.columns, F.explode(F.array_repeat(F.lit(True), F.col("_kept"))).alias("_copy")
+    ).drop("_copy")

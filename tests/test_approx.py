@@ -73,3 +73,14 @@ def test_sample_is_reproducible_and_sized(spark, mid_dir):
     for row in a:
         drawn[row] = drawn.get(row, 0) + 1
     assert all(population.get(row, 0) >= k for row, k in drawn.items())
+
+
+def test_sample_handles_a_huge_group_of_copies(spark):
+    # Made-up rows: one row repeated 200,000 times beside 2,000 distinct rows.
+    copies = spark.range(200_000).select(F.lit(7).alias("k"), F.lit("same").alias("v"))
+    distinct = spark.range(2_000).select(F.col("id").alias("k"), F.lit("other").alias("v"))
+    df = copies.unionByName(distinct)
+    sample = X.sampled_calls(df, 5)
+    hot = sample.filter("v = 'same'").count()
+    assert abs(hot - 2_000) <= 4 * math.sqrt(200_000 * 0.01 * 0.99)
+    assert sample.count() == X.sampled_calls(df.repartition(3), 5).count()
