@@ -312,10 +312,11 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check], parents: dict[
 
 
 def _check_name(c: Check) -> str:
-    if c.kind == "relationship":
-        return f"relationships_{c.parent}_{c.parent_field}"
-    if c.kind == "range":
-        return f"range_{c.low:g}_{c.high:g}"
+    """The check's kind: not_null, unique, relationship, accepted_values, regex or range.
+
+    Each column carries at most one check of a kind, so (table, column,
+    check name) identifies a check.
+    """
     return c.kind
 
 
