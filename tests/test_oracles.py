@@ -34,7 +34,7 @@ def _extra_cases():
 CASES.update(_extra_cases())
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, scale, name):
     job, sql = CASES[name]
