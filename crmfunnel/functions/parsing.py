@@ -47,6 +47,7 @@ def is_blank(c: Column | str) -> Column:
 # built per cell.
 _WS = r"[ \t\n\r\f\x0B]*"
 _INTEGER_TEXT = rf"^{_WS}[+-]?[0-9]+{_WS}\z"
+_DIGITS_TEXT = rf"^{_WS}[0-9]+{_WS}\z"
 _DECIMAL_TEXT = rf"^{_WS}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){_WS}\z"
 _BLANK_TEXT = rf"^{_WS}\z"
 _TIMESTAMP_TEXT = rf"^{_WS}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{_WS}\z"
@@ -59,6 +60,12 @@ def parse_long(c: Column | str) -> Column:
     return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("bigint"))
 
 
+def parse_digits(c: Column | str) -> Column:
+    """32-bit integer from unsigned digits with optional surrounding white space; else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(_DIGITS_TEXT), c.try_cast("int"))
+
+
 def parse_int(c: Column | str) -> Column:
     """32-bit integer from text; NULL when blank, not an integer or out of range."""
     c = _col(c)
