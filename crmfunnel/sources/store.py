@@ -7,11 +7,11 @@ their files outlive a session and any later session can re-register them.
 
 from __future__ import annotations
 
-import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from crmfunnel.session import checkpoint_root
+from crmfunnel.session import ensure_checkpoint_dir
 
 
 def _quote(identifier: str) -> str:
@@ -44,15 +44,18 @@ class TableStore:
         return self.read(layer, name)
 
     def materialize(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once into Parquet under the shared checkpoint folder and read it back.
+        """Compute ``df`` once into the session's shared checkpoint folder and cut its lineage.
 
-        This cuts the lineage like ``DataFrame.checkpoint`` but computes the
-        plan only once and stores it columnar; the files are on shared
-        storage, so losing an executor loses nothing.
+        The plan is cached while the checkpoint is written, so it runs only
+        once; the checkpoint files live on shared storage, so losing an
+        executor loses nothing, and the context cleaner removes them once the
+        result is no longer referenced (``cleanCheckpoints``).
         """
-        path = f"{checkpoint_root(self.spark)}/crmfunnel-materialized/{self.spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        ensure_checkpoint_dir(self.spark)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return stored
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
