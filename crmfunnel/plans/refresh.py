@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crmfunnel.operators import audits as A
 from crmfunnel.operators import marts as M
-from crmfunnel.operators.staging import StagedTables, stage_all
+from crmfunnel.operators import staging as S
+from crmfunnel.operators.staging import Staged, StagedTables
 from crmfunnel.schemas import RAW_TABLES
 from crmfunnel.sources.raw import CORRUPT_COLUMN, RawTables, ragged_rows, read_raw_csv
 from crmfunnel.sources.store import TableStore
@@ -47,14 +48,24 @@ def load_raw_exports(spark: SparkSession, paths: dict[str, str], store: TableSto
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def write_staging(store: TableStore, staged: StagedTables) -> StagedTables:
-    """Store the four staged tables and their quarantines; return the stored tables."""
-    parts = {}
-    for model, st in zip(STAGING_MODELS, (staged.reps, staged.leads, staged.calls, staged.contracts)):
-        rows = store.write(st.rows, "staging", model)
-        quarantine = store.write(st.quarantine, "staging", f"{model}_quarantine")
-        parts[model] = type(st)(rows, quarantine)
-    return StagedTables(parts["commerciaux"], parts["leads"], parts["appels"], parts["contrats"])
+def write_staging(store: TableStore, raw: RawTables) -> StagedTables:
+    """Stage and store the four tables with their quarantines, each from the stored tables before it.
+
+    Reps are stored first, leads are staged against the stored reps, and
+    calls and contracts against both, so no stage is computed twice.
+    """
+
+    def keep(staged: Staged, model: str) -> Staged:
+        rows = store.write(staged.rows, "staging", model)
+        # The quarantine is a by-product of the model, rewritten in place.
+        quarantine = store.write(staged.quarantine, "staging", f"{model}_quarantine", materialize_first=False)
+        return Staged(rows, quarantine)
+
+    reps = keep(S.stage_reps(raw.commerciaux), "commerciaux")
+    leads = keep(S.stage_leads(raw.leads, reps.rows), "leads")
+    calls = keep(S.stage_calls(raw.appels, leads.rows, reps.rows), "appels")
+    contracts = keep(S.stage_contracts(raw.contrats, raw.appels, leads.rows, reps.rows), "contrats")
+    return StagedTables(reps, leads, calls, contracts)
 
 
 def refresh_models(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
@@ -67,7 +78,7 @@ def refresh_models(spark: SparkSession, raw: RawTables, store: TableStore) -> Da
     table stays and the models after it are not rebuilt.  Out: ``layer,
     model, row_count``.
     """
-    staged = write_staging(store, stage_all(raw.commerciaux, raw.leads, raw.appels, raw.contrats))
+    staged = write_staging(store, raw)
     store.publish_view(staged.leads.rows, "staging_leads")
     reps, leads, calls, contracts = (staged.reps.rows, staged.leads.rows, staged.calls.rows, staged.contracts.rows)
     marts = {
