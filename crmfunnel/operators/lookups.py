@@ -41,3 +41,23 @@ def resolve_reference(df: DataFrame, key: str, parent: DataFrame, parent_key: st
         "left",
     )
     return joined.withColumn(key, F.col("_ref_key")).select(*df.columns)
+
+
+def without_parent(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` equals no non-NULL parent key, rows with a NULL key included.
+
+    An anti join, with the NULL-key rows (which always survive) spread over
+    :data:`NULL_KEY_SPREAD` partitions instead of hashed onto one reducer.
+    """
+    keys = (
+        parent.select(F.col(parent_key).alias("_ref_key"))
+        .filter(F.col("_ref_key").isNotNull())
+        .distinct()
+        .withColumn("_ref_bucket", F.pmod(F.xxhash64("_ref_key"), F.lit(1)))
+    )
+    spread = F.when(
+        F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
+    ).otherwise(F.lit(0))
+    child = df.withColumn("_ref_bucket_child", spread)
+    cond = (F.col(key) == F.col("_ref_key")) & (F.col("_ref_bucket_child") == F.col("_ref_bucket"))
+    return child.join(keys, cond, "left_anti").select(*df.columns)
