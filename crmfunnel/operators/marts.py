@@ -72,14 +72,9 @@ def lead_call_stats(calls: DataFrame) -> DataFrame:
     )
 
 
-def rep_aggregates(calls: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Per rep id: the additive pieces of the scorecard, one row per rep with calls or counted contracts.
-
-    Calls of the rep give volume, connected calls, distinct leads and talk
-    time; contracts credited to the rep with status 'actif' and a known lead
-    give the contract count and premium sum.
-    """
-    call_stats = (
+def call_aggregates(calls: DataFrame) -> DataFrame:
+    """Per rep id with staged calls: volume, connected calls, distinct leads and talk time."""
+    return (
         calls.filter(F.col("commercial_id").isNotNull())
         .groupBy("commercial_id")
         .agg(
@@ -91,7 +86,11 @@ def rep_aggregates(calls: DataFrame, contracts: DataFrame) -> DataFrame:
             F.count(F.when(is_connected(), F.col("duree_secondes"))).alias("duree_connectes_n"),
         )
     )
-    contract_stats = (
+
+
+def contract_aggregates(contracts: DataFrame) -> DataFrame:
+    """Per rep id: active contracts with a known lead, and their premium sum and count."""
+    return (
         contracts.filter(
             (F.col("statut") == F.lit(ACTIVE)) & F.col("lead_id").isNotNull() & F.col("commercial_id").isNotNull()
         )
@@ -102,7 +101,11 @@ def rep_aggregates(calls: DataFrame, contracts: DataFrame) -> DataFrame:
             F.count("prime_annuelle").alias("ca_n"),
         )
     )
-    return call_stats.join(contract_stats, "commercial_id", "full")
+
+
+def rep_aggregates(calls: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per rep id: the additive pieces of the scorecard, one row per rep with calls or counted contracts."""
+    return call_aggregates(calls).join(contract_aggregates(contracts), "commercial_id", "full")
 
 
 def scorecard(reps: DataFrame, aggregates: DataFrame) -> DataFrame:

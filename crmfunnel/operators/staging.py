@@ -219,10 +219,14 @@ def stage_contracts(raw_contracts: DataFrame, raw_calls: DataFrame, leads: DataF
     that no staged row carries become NULL, with one row per matching staged
     lead and rep row.  Premiums are rounded half away from zero to cents.
     """
+    return stage_contracts_after(raw_contracts, first_raw_calls(raw_calls), leads, reps)
+
+
+def stage_contracts_after(raw_contracts: DataFrame, first_calls: DataFrame, leads: DataFrame, reps: DataFrame) -> Staged:
+    """:func:`stage_contracts` given the first call per lead id (``lead_id``, ``first_call``)."""
     ok, bad = _split(_typed_contracts(raw_contracts), "contrats", CONTRACT_PARSERS)
-    firsts = first_raw_calls(raw_calls)
     signed = (
-        ok.join(firsts, "lead_id", "inner")
+        ok.join(first_calls, "lead_id", "inner")
         .filter(F.col("date_signature") >= F.to_date("first_call"))
         .select(
             "contrat_id",
