@@ -224,30 +224,49 @@ def start_rep_email_alerts(
     return _start(alerts, checkpoint, trigger, sink=output)
 
 
+# The stored call history of the regression job is split into this many lead buckets.
+LEAD_BUCKETS = 256
+
+
 def start_campaign_regressions(calls: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Maintain the campaign-regression set as calls arrive, placing late calls by call time.
 
-    Each batch appends its raw calls to ``<output>/calls``, then recomputes
-    the regressions of the leads it touched from their whole history and
-    records them with the batch id; a lead's current regressions are those
-    of the latest batch that touched it, so a late call can both revoke and
-    create regressions.  Read them with :func:`campaign_regressions`.
+    Each batch appends its raw calls to ``<output>/calls``, partitioned by a
+    hash bucket of the lead, then recomputes the regressions of the leads it
+    touched from their whole history and records them with the batch id.  A
+    lead's current regressions are those of the latest batch that touched
+    it, so a late call can both revoke and create regressions.  Only the
+    buckets a batch touched are read back (at most :data:`LEAD_BUCKETS`
+    bucket numbers reach the driver).  Read the result with
+    :func:`campaign_regressions`.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/calls/{BATCH}={batch_id}")
         spark = batch.sparkSession
-        history = spark.read.option("basePath", f"{output}/calls").parquet(f"{output}/calls/{BATCH}=*")
-        history = history.filter(F.col(BATCH) <= batch_id).drop(BATCH)
-        touched = spark.read.parquet(f"{output}/calls/{BATCH}={batch_id}").select(
+        bucket = F.pmod(
+            F.xxhash64(F.col("lead_id").isNull(), F.coalesce("lead_id", F.lit(""))), F.lit(LEAD_BUCKETS)
+        )
+        batch.withColumn("lead_bucket", bucket).write.mode("overwrite").partitionBy("lead_bucket").parquet(
+            f"{output}/calls/{BATCH}={batch_id}"
+        )
+        arrived = spark.read.parquet(f"{output}/calls/{BATCH}={batch_id}")
+        buckets = [r[0] for r in arrived.select("lead_bucket").distinct().collect()]
+        touched = arrived.select(
             F.col("lead_id").isNull().alias("_lead_null"), F.coalesce("lead_id", F.lit("")).alias("_lead_key")
         ).distinct()
+        schema = raw_schema("appels").add(BATCH, T.LongType()).add("lead_bucket", T.IntegerType())
+        history = (
+            spark.read.schema(schema)
+            .option("basePath", f"{output}/calls")
+            .parquet(f"{output}/calls/{BATCH}=*")
+            .filter((F.col(BATCH) <= batch_id) & F.col("lead_bucket").isin(buckets))
+            .select(*RAW_COLUMNS["appels"])
+        )
         keyed = history.withColumn("_lead_null", F.col("lead_id").isNull()).withColumn(
             "_lead_key", F.coalesce("lead_id", F.lit(""))
         )
         relevant = keyed.join(touched, ["_lead_null", "_lead_key"], "left_semi").drop("_lead_null", "_lead_key")
-        rows = A.campaign_regressions(relevant)
-        rows.write.mode("overwrite").parquet(f"{output}/regressions/{BATCH}={batch_id}")
+        A.campaign_regressions(relevant).write.mode("overwrite").parquet(f"{output}/regressions/{BATCH}={batch_id}")
         touched.write.mode("overwrite").parquet(f"{output}/touched/{BATCH}={batch_id}")
 
     return _start(calls, checkpoint, trigger, handle)
