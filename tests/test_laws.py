@@ -80,3 +80,20 @@ def test_presentation_orders(spark, directory):
     regress = jobs.campaign_regressions(spark, directory).collect()
     assert _is_sorted(regress, lambda r: (r.lead_id is None, r.lead_id or "", r.date_appel is None, r.date_appel or 0))
     assert _is_sorted(jobs.raw_sales_cycle(spark, directory).collect(), lambda r: (r.lead_id is None, r.lead_id or ""))
+
+
+def test_orphan_calls_order_by_valid_time_last(spark, directory):
+    import datetime as dt
+
+    def when(text):
+        for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d"):
+            try:
+                if text is not None and len(text) in (10, 19):
+                    return dt.datetime.strptime(text, fmt)
+            except ValueError:
+                continue
+        return None
+
+    rows = jobs.orphan_calls(spark, directory).collect()
+    keys = [when(r.date_appel) for r in rows]
+    assert _is_sorted(keys, lambda k: (k is None, k or dt.datetime.min))
