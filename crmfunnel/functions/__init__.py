@@ -2,7 +2,9 @@
 
 from crmfunnel.functions.parsing import (
     blank_to_null,
+    has_text,
     is_blank,
+    parse_digits,
     parse_date,
     parse_int,
     parse_long,
@@ -15,7 +17,9 @@ from crmfunnel.functions.rates import half_up_ratio, pct
 __all__ = [
     "blank_to_null",
     "half_up_ratio",
+    "has_text",
     "is_blank",
+    "parse_digits",
     "parse_date",
     "parse_int",
     "parse_long",
