@@ -77,3 +77,14 @@ def test_raw_scorecard_and_cycle(raw):
 def test_numeric_format(raw):
     rows = C.numeric_format_violations(raw.as_dict()).collect()
     assert [tuple(r) for r in rows] == [("appels", "3", "duree_secondes not numeric")]
+
+
+def test_attribution_ties_and_missing_reps(spark):
+    # Made-up calls: lead 1 has a tie, lead 2 a top caller without an id.
+    made = [("1", "b"), ("1", "a"), ("1", None), ("2", None), ("2", None), ("2", "a")]
+    calls = spark.createDataFrame([(*row, "connected") for row in made], "lead_id string, commercial_id string, statut string")
+    signed = [("k1", "1", "b"), ("k2", "1", "c"), ("k3", "2", "a"), ("k4", "2", "c"), ("k5", "2", None), ("k6", "1", "a")]
+    contracts = spark.createDataFrame(signed, "contrat_id string, lead_id string, commercial_id string")
+    leads = spark.createDataFrame([("1", "x"), ("2", "y"), ("2", "z")], "lead_id string, commercial_assigne_id string")
+    got = sorted(map(tuple, A.attribution_mismatches(contracts, calls, leads).collect()))
+    assert got == [("k2", "1", "x", "c", "a", 1, 0), ("k3", "2", "y", "a", None, 2, 1), ("k3", "2", "z", "a", None, 2, 1)]
