@@ -1,6 +1,6 @@
 """Approximate aggregates and reproducible sampling over the staged tables.
 
-Sketches keep the shuffled state small and fixed per group: HyperLogLog++
+Sketches keep the shuffled state small and fixed per group: HyperLogLog
 for distinct counts, Greenwald-Khanna summaries for quantiles.  Both merge
 map-side, so a rep with a tenth of all calls costs one sketch, not a tenth
 of the data, in the final aggregation.
@@ -8,19 +8,25 @@ of the data, in the final aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmfunnel.functions.parsing import is_blank
 from crmfunnel.operators.marts import is_connected
 
 
-def approx_distinct_leads_per_rep(calls: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct leads called per rep (HyperLogLog++, ~1% standard error by default)."""
+def approx_distinct_leads_per_rep(calls: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct leads called per rep, from HyperLogLog sketches of ``2**precision`` registers.
+
+    The sketches are sparse while a rep has few leads, so small reps are
+    counted almost exactly; at the default precision the standard error of
+    large ones is below 1%.
+    """
+    sketch = F.hll_sketch_agg("lead_id", precision)
     return (
         calls.filter(F.col("commercial_id").isNotNull())
         .groupBy("commercial_id")
-        .agg(F.approx_count_distinct("lead_id", rsd=relative_sd).cast("double").alias("approx_distinct_leads"))
+        .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_distinct_leads"))
     )
 
 
@@ -57,42 +63,25 @@ def frequent_phones(raw_leads: DataFrame, min_share: float = 0.00075) -> DataFra
     )
 
 
-# Identical rows held more often than this get their sampled count from a
-# normal draw instead of one coin per copy.
-EXACT_COPIES = 64
-
-
-def _uniform(*cols: Column) -> Column:
-    """A number in (0, 1) that depends only on ``cols``."""
-    return (F.pmod(F.xxhash64(*cols), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+# Coins are tossed for this many identical rows at a time.
+COINS = 1024
 
 
 def sampled_calls(calls: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:
     """A reproducible Bernoulli sample: each staged call row kept independently with ``fraction``.
 
-    Identical rows are counted first (``n`` copies, combined map-side, so
-    even a row repeated a billion times is one record), and each distinct
-    row then draws how many of its copies are kept from Binomial(n,
-    fraction): one coin per copy up to :data:`EXACT_COPIES`, a normal draw
-    (Box-Muller) beyond.  Every draw is a hash of the seed, the row and the
-    copy number, so the sample depends only on the seed and the data, never
-    on partitioning or task retries.
+    Identical rows are counted first, combined map-side, and each copy then
+    gets its own coin: a hash of the seed, the row and the copy's number.  The
+    sample depends only on the seed and the data, never on partitioning or
+    task retries.
     """
     cols = [F.col(c) for c in calls.columns]
     counted = calls.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-    coins = F.aggregate(
-        F.sequence(F.lit(1), F.least(n, F.lit(EXACT_COPIES)).cast("int")),
-        F.lit(0),
-        lambda acc, i: acc + F.when(_uniform(F.lit(seed), *cols, i) < F.lit(fraction), 1).otherwise(0),
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COINS).cast("long")))
+    blocks = counted.select("*", first.alias("_first"))
+    last = F.least(F.col("_n"), F.col("_first") + COINS - 1)
+    heads = F.filter(
+        F.sequence(F.col("_first"), last),
+        lambda copy: F.pmod(F.xxhash64(F.lit(seed), *cols, copy), F.lit(1 << 52)) < F.lit(int(fraction * (1 << 52))),
     )
-    u1 = _uniform(F.lit(seed), F.lit("normal-1"), *cols)
-    u2 = _uniform(F.lit(seed), F.lit("normal-2"), *cols)
-    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * 3.141592653589793 * u2)
-    mean = n * F.lit(fraction)
-    normal = F.round(mean + F.sqrt(mean * F.lit(1.0 - fraction)) * z)
-    kept = F.when(n <= EXACT_COPIES, coins).otherwise(F.greatest(F.lit(0), F.least(n, normal)).cast("int"))
-    drawn = counted.withColumn("_kept", kept).filter(F.col("_kept") > 0)
-    return drawn.select(
-        *calls.columns, F.explode(F.array_repeat(F.lit(True), F.col("_kept"))).alias("_copy")
-    ).drop("_copy")
+    return blocks.select(*calls.columns, F.explode(heads).alias("_copy")).drop("_copy")

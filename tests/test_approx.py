@@ -84,3 +84,22 @@ def test_sample_handles_a_huge_group_of_copies(spark):
     hot = sample.filter("v = 'same'").count()
     assert abs(hot - 2_000) <= 4 * math.sqrt(200_000 * 0.01 * 0.99)
     assert sample.count() == X.sampled_calls(df.repartition(3), 5).count()
+
+
+def test_sample_size_is_right_at_any_number_of_copies(spark):
+    # Made-up rows: 3,000 different rows, each repeated equally often.
+    for copies in (2, 65, 70, 1_000):
+        rows = spark.range(3_000 * copies).select((F.col("id") % 3_000).alias("k"))
+        n = 3_000 * copies
+        for seed in (1, 2):
+            assert abs(X.sampled_calls(rows, seed).count() - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_distinct_leads_of_small_reps(spark):
+    # Made-up calls: reps with 1 to 20 leads each.
+    calls = spark.range(4_000).select(
+        F.col("id").alias("commercial_id"), F.explode(F.sequence(F.lit(0), F.col("id") % 20)).alias("k")
+    ).select("commercial_id", (F.col("commercial_id") * 100 + F.col("k")).alias("lead_id"))
+    for r in X.approx_distinct_leads_per_rep(calls).collect():
+        exact = r.commercial_id % 20 + 1
+        assert abs(r.approx_distinct_leads - exact) <= 0.05 * exact
