@@ -37,8 +37,8 @@ def _store_model(spark: SparkSession, staged: Staged, model: str) -> DataFrame:
     # A single-model job overwrites in place; the full refresh is the job that
     # keeps every previous table until its replacement is complete.
     store = TableStore(spark)
-    store.write(staged.quarantine, "staging", f"{model}_quarantine", materialize_first=False)
-    return store.write(staged.rows, "staging", model, materialize_first=False)
+    store.write(staged.quarantine, "staging", f"{model}_quarantine")
+    return store.write(staged.rows, "staging", model)
 
 
 # ---------------------------------------------------------------- staging
@@ -79,7 +79,7 @@ def rep_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rep scorecard, stored as marts.commercial_performance, in presentation order."""
     st = _staged(spark, source_dir)
     df = M.rep_performance(st.reps.rows, st.calls.rows, st.contracts.rows)
-    stored = TableStore(spark).write(df, "marts", "commercial_performance", materialize_first=False)
+    stored = TableStore(spark).write(df, "marts", "commercial_performance")
     return M.rep_performance_order(stored)
 
 
@@ -87,14 +87,14 @@ def sales_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales cycle per contract, stored as marts.contrats_stat, ordered by lead."""
     st = _staged(spark, source_dir)
     df = M.sales_cycle(st.contracts.rows, st.calls.rows, st.leads.rows)
-    return TableStore(spark).write(df, "marts", "contrats_stat", materialize_first=False).orderBy("lead_id")
+    return TableStore(spark).write(df, "marts", "contrats_stat").orderBy("lead_id")
 
 
 def lead_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funnel flags per lead row, stored as marts.funnel_analysis, ordered by lead."""
     st = _staged(spark, source_dir)
     df = M.lead_funnel(st.leads.rows, st.calls.rows, st.contracts.rows)
-    return TableStore(spark).write(df, "marts", "funnel_analysis", materialize_first=False).orderBy("lead_id")
+    return TableStore(spark).write(df, "marts", "funnel_analysis").orderBy("lead_id")
 
 
 def lead_call_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,7 +343,7 @@ def lead_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _store_metric(spark: SparkSession, model: str, auc: float) -> None:
     metrics = spark.createDataFrame([(model, "held_out_auc", auc)], "model string, metric string, value double")
-    TableStore(spark).write(metrics, "models", f"{model}_metrics", materialize_first=False)
+    TableStore(spark).write(metrics, "models", f"{model}_metrics")
 
 
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:

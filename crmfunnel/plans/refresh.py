@@ -7,20 +7,19 @@ lineage and keeps the marts from recomputing staging.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmfunnel.operators import audits as A
 from crmfunnel.operators import marts as M
 from crmfunnel.operators import staging as S
-from crmfunnel.operators.staging import Staged, StagedTables
+from crmfunnel.operators.staging import Staged
 from crmfunnel.schemas import RAW_TABLES
 from crmfunnel.sources.raw import CORRUPT_COLUMN, RawTables, ragged_rows, read_raw_csv
 from crmfunnel.sources.store import TableStore
 
-STAGING_MODELS = ("commerciaux", "leads", "appels", "contrats")
-MART_MODELS = ("commercial_performance", "contrats_stat", "funnel_analysis")
-
 
 class RaggedExportError(ValueError):
     """A CSV export has a row whose field count differs from its header."""
@@ -41,54 +40,55 @@ def load_raw_exports(spark: SparkSession, paths: dict[str, str], store: TableSto
         if ragged_rows(checked).limit(1).count():
             failed.append(table)
             continue
-        stored = store.write(checked.drop(CORRUPT_COLUMN), "raw", table, materialize_first=False)
+        stored = store.write(checked.drop(CORRUPT_COLUMN), "raw", table)
         counts.append((table, stored.count()))
     if failed:
         raise RaggedExportError(f"ragged rows in {', '.join(failed)}; previous raw tables kept")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def write_staging(store: TableStore, raw: RawTables) -> StagedTables:
-    """Stage and store the four tables with their quarantines, each from the stored tables before it.
-
-    Reps are stored first, leads are staged against the stored reps, and
-    calls and contracts against both, so no stage is computed twice.
-    """
-
-    def keep(staged: Staged, model: str) -> Staged:
-        rows = store.write(staged.rows, "staging", model)
-        # The quarantine is a by-product of the model, rewritten in place.
-        quarantine = store.write(staged.quarantine, "staging", f"{model}_quarantine", materialize_first=False)
-        return Staged(rows, quarantine)
-
-    reps = keep(S.stage_reps(raw.commerciaux), "commerciaux")
-    leads = keep(S.stage_leads(raw.leads, reps.rows), "leads")
-    calls = keep(S.stage_calls(raw.appels, leads.rows, reps.rows), "appels")
-    contracts = keep(S.stage_contracts(raw.contrats, raw.appels, leads.rows, reps.rows), "contrats")
-    return StagedTables(reps, leads, calls, contracts)
+class ModelRefreshError(RuntimeError):
+    """Some models could not be rebuilt; their previous tables are still in place."""
 
 
 def refresh_models(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
     """Rebuild every staging table and mart from the raw tables, as one full refresh.
 
-    Order: staging commerciaux, leads, appels, contrats (with quarantines),
-    then the marts commercial_performance, contrats_stat and funnel_analysis.
-    Staged leads are also published as the session view ``staging_leads``.
-    A model that fails raises before its table is replaced, so the previous
-    table stays and the models after it are not rebuilt.  Out: ``layer,
-    model, row_count``.
+    Staged tables are stored with their quarantines and read back by the
+    models after them.  Staged leads are also published as the session view
+    ``staging_leads``.  A model that fails keeps its previous table, and so do
+    the models that need it; all others are rebuilt before
+    :class:`ModelRefreshError` is raised.  Out: ``layer, model, row_count``.
     """
-    staged = write_staging(store, raw)
-    store.publish_view(staged.leads.rows, "staging_leads")
-    reps, leads, calls, contracts = (staged.reps.rows, staged.leads.rows, staged.calls.rows, staged.contracts.rows)
-    marts = {
-        "commercial_performance": M.rep_performance(reps, calls, contracts),
-        "contrats_stat": M.sales_cycle(contracts, calls, leads),
-        "funnel_analysis": M.lead_funnel(leads, calls, contracts),
-    }
-    stored = {name: store.write(df, "marts", name) for name, df in marts.items()}
-    counts = [("staging", m, t.count()) for m, t in zip(STAGING_MODELS, (reps, leads, calls, contracts))]
-    counts += [("marts", m, stored[m].count()) for m in MART_MODELS]
+    done: dict[str, DataFrame] = {}
+    models: list[tuple[str, str, tuple[str, ...], Callable[..., Staged | DataFrame]]] = [
+        ("staging", "commerciaux", (), lambda: S.stage_reps(raw.commerciaux)),
+        ("staging", "leads", ("commerciaux",), lambda reps: S.stage_leads(raw.leads, reps)),
+        ("staging", "appels", ("leads", "commerciaux"), lambda *known: S.stage_calls(raw.appels, *known)),
+        ("staging", "contrats", ("leads", "commerciaux"), lambda *known: S.stage_contracts(raw.contrats, raw.appels, *known)),
+        ("marts", "commercial_performance", ("commerciaux", "appels", "contrats"), M.rep_performance),
+        ("marts", "contrats_stat", ("contrats", "appels", "leads"), M.sales_cycle),
+        ("marts", "funnel_analysis", ("leads", "appels", "contrats"), M.lead_funnel),
+    ]
+    failures: dict[str, Exception | None] = {}
+    for layer, model, needs, build in models:
+        if not done.keys() >= set(needs):
+            failures[model] = None
+            continue
+        try:
+            built = build(*[done[n] for n in needs])
+            if isinstance(built, Staged):
+                store.write(built.quarantine, layer, f"{model}_quarantine")
+                built = built.rows
+            done[model] = store.write(built, layer, model)
+        except Exception as error:
+            failures[model] = error
+    if "leads" in done:
+        store.publish_view(done["leads"], "staging_leads")
+    if failures:
+        cause = next(error for error in failures.values() if error)
+        raise ModelRefreshError(f"not rebuilt: {', '.join(failures)}") from cause
+    counts = [(layer, model, done[model].count()) for layer, model, _, _ in models]
     return spark.createDataFrame(counts, "layer string, model string, row_count bigint")
 
 

@@ -47,7 +47,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     field is NULL and a quoted empty field is ``''``; quoted fields may hold
     ``;``, doubled quotes and line breaks.  The result carries an extra
     ``_corrupt_record`` column that is non-NULL on rows whose field count is
-    wrong, so the caller can refuse the load (see :func:`crmfunnel.plans.load`).
+    wrong, so the caller can refuse the load (see :func:`crmfunnel.plans.refresh.load_raw_exports`).
     """
     schema = T.StructType(list(raw_schema(table).fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     return (

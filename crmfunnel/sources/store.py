@@ -1,12 +1,14 @@
 """A table store: Parquet directories under one root, registered in the session catalog.
 
 Layers (``raw``, ``staging``, ``marts``, ``audits`` ...) are catalog databases
-and each table lives in ``<root>/<layer>/<name>``.  Tables are external, so
-their files outlive a session and any later session can re-register them.
+and the versions of a table live in ``<root>/<layer>/<name>``.  Tables are
+external, so their files outlive a session.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +30,19 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def write(self, df: DataFrame, layer: str, name: str, *, materialize_first: bool = True) -> DataFrame:
+    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace ``layer.name`` with ``df`` and return the stored table.
 
-        With ``materialize_first`` the result is first written under the
-        session's checkpoint folder (:meth:`materialize`), so a failure while
-        computing it (a lost job, bad input) leaves the previous table
-        untouched; the overwrite then only copies finished data.
+        Every version gets a folder of its own, written once; only when it is
+        complete does the table point to it.  A failure while computing or
+        writing leaves the previous table as it was, and whoever reads the old
+        version can finish.  Old versions stay until the storage's own
+        retention removes them.
         """
-        if materialize_first:
-            df = self.materialize(df)
-        path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
-        self._register(layer, name, path)
-        return self.read(layer, name)
+        location = f"{self.path(layer, name)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(location)
+        self._register(layer, name, location)
+        return self.spark.read.parquet(location)
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once into the session's shared checkpoint folder and cut its lineage.
@@ -58,14 +59,21 @@ class TableStore:
         return stored
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The current version of ``layer.name``."""
+        details = self.spark.sql(f"DESCRIBE FORMATTED {_quote(layer)}.{_quote(name)}")
+        return self.spark.read.parquet(details.filter("col_name = 'Location'").first()["data_type"])
 
-    def _register(self, layer: str, name: str, path: str) -> None:
+    def _register(self, layer: str, name: str, location: str) -> None:
         table = f"{_quote(layer)}.{_quote(name)}"
+        place = location.replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        location = path.replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+        if self.spark.catalog.tableExists(table):
+            if self.spark.table(table).schema == self.spark.read.parquet(location).schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{place}'")
 
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Name a query for the rest of the session without storing it."""

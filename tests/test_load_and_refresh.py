@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from crmfunnel.plans.refresh import RaggedExportError, audit_refresh, load_raw_exports, refresh_models
+from crmfunnel.plans.refresh import ModelRefreshError, RaggedExportError, audit_refresh, load_raw_exports, refresh_models
 from crmfunnel.plans import jobs
 from crmfunnel.schemas import RAW_COLUMNS
 from crmfunnel.sources.raw import read_raw_tables
@@ -72,6 +73,20 @@ def test_refresh_is_repeatable_and_counts_match(spark, small_dir, tmp_path):
     assert os.path.isdir(store.path("staging", "appels_quarantine"))
 
 
+def test_a_failing_model_stops_only_its_dependents(spark, small_dir, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    raw = read_raw_tables(spark, small_dir)
+    refresh_models(spark, raw, store)
+    old = {name: store.read("marts", name).inputFiles() for name in ("contrats_stat", "funnel_analysis")}
+    broken = lambda *frames: spark.range(1).select(F.raise_error(F.lit("made to fail")))
+    monkeypatch.setattr("crmfunnel.operators.marts.sales_cycle", broken)
+    with pytest.raises(ModelRefreshError, match="not rebuilt: contrats_stat$"):
+        refresh_models(spark, raw, store)
+    assert store.read("marts", "contrats_stat").inputFiles() == old["contrats_stat"]
+    assert store.read("marts", "contrats_stat").count() > 0
+    assert store.read("marts", "funnel_analysis").inputFiles() != old["funnel_analysis"]
+
+
 def test_audit_refresh_counts(spark, small_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     raw = read_raw_tables(spark, small_dir)
