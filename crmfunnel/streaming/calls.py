@@ -26,10 +26,7 @@ from crmfunnel.operators.marts import is_connected
 from crmfunnel.operators.staging import stage_calls, stage_leads, stage_reps
 from crmfunnel.schemas import RAW_COLUMNS, raw_schema
 from crmfunnel.sources.store import TableStore
-from crmfunnel.streaming.changelog import BATCH, Changelog, appended
-
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+from crmfunnel.streaming.changelog import BATCH, BatchTotals, appended
 
 
 def read_call_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -88,41 +85,45 @@ def ingested_calls(spark: SparkSession, output: str) -> DataFrame:
     return appended(spark, f"{output}/rows")
 
 
+REP_TOTALS = {"total_appels": "sum", "appels_connectes": "sum", "duree_totale_secondes": "sum"}
+LEAD_TOTALS = {"n_calls": "sum", "connected_calls": "sum", "last_call": "max"}
+
+
+def _rep_tables(output: str) -> tuple[BatchTotals, BatchTotals]:
+    pairs = BatchTotals(f"{output}/leads", ["commercial_id", "lead_id"], {})
+    return BatchTotals(f"{output}/totals", ["commercial_id"], REP_TOTALS), pairs
+
+
 def start_rep_scorecard(
     calls: DataFrame, lookups: StaticLookups, output: str, checkpoint: str, trigger: dict
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Running per-rep call counts, connected calls, talk time and distinct leads.
 
-    Two stateful queries: one sums the calls per rep, the other keeps each
-    (rep, lead) pair once and counts pairs per rep, so the distinct count is
-    exact and its state is spread over all pairs rather than held per rep.
-    Each writes the reps it changed in a batch to a changelog; read the
-    scorecard with :func:`rep_scorecard`.
+    Every micro-batch is staged and summed as a batch job, where a rep with
+    very many calls is pre-aggregated, and stores its sums and its distinct
+    (rep, lead) pairs.  Read the scorecard with :func:`rep_scorecard`.
     """
-    staged = stage_calls(calls, lookups.leads, lookups.reps).rows.filter(F.col("commercial_id").isNotNull())
-    totals = staged.groupBy("commercial_id").agg(
-        F.count(F.lit(1)).alias("total_appels"),
-        F.count_if(is_connected()).alias("appels_connectes"),
-        F.sum("duree_secondes").alias("duree_totale_secondes"),
-    )
-    pairs = (
-        staged.filter(F.col("lead_id").isNotNull())
-        .select("commercial_id", "lead_id")
-        .dropDuplicates(["commercial_id", "lead_id"])
-        .groupBy("commercial_id")
-        .agg(F.count(F.lit(1)).alias("leads_distincts_contactes"))
-    )
-    return [
-        _start(totals, f"{checkpoint}/totals", trigger, Changelog(f"{output}/totals", ["commercial_id"]).foreach_batch(), "update"),
-        _start(pairs, f"{checkpoint}/leads", trigger, Changelog(f"{output}/leads", ["commercial_id"]).foreach_batch(), "update"),
-    ]
+    totals, pairs = _rep_tables(output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staged = stage_calls(batch, lookups.leads, lookups.reps).rows.filter(F.col("commercial_id").isNotNull())
+        staged = staged.persist()
+        sums = staged.groupBy("commercial_id").agg(
+            F.count(F.lit(1)).alias("total_appels"),
+            F.count_if(is_connected()).alias("appels_connectes"),
+            F.sum("duree_secondes").alias("duree_totale_secondes"),
+        )
+        totals.write_batch(sums, batch_id)
+        pairs.write_batch(staged.filter(F.col("lead_id").isNotNull()).select("commercial_id", "lead_id").distinct(), batch_id)
+        staged.unpersist()
+
+    return _start(calls, checkpoint, trigger, handle)
 
 
 def rep_scorecard(spark: SparkSession, output: str) -> DataFrame:
-    totals = Changelog(f"{output}/totals", ["commercial_id"]).current(spark)
-    leads = Changelog(f"{output}/leads", ["commercial_id"]).current(spark)
-    joined = totals.join(leads, "commercial_id", "left")
-    return joined.select(
+    totals, pairs = _rep_tables(output)
+    leads = pairs.current(spark).groupBy("commercial_id").agg(F.count(F.lit(1)).alias("leads_distincts_contactes"))
+    return totals.current(spark).join(leads, "commercial_id", "left").select(
         "commercial_id",
         "total_appels",
         "appels_connectes",
@@ -134,18 +135,23 @@ def rep_scorecard(spark: SparkSession, output: str) -> DataFrame:
 def start_lead_funnel_state(
     calls: DataFrame, lookups: StaticLookups, output: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
-    """Per staged lead: call count, connected calls and latest call time, upserted per batch."""
-    staged = stage_calls(calls, lookups.leads, lookups.reps).rows.filter(F.col("lead_id").isNotNull())
-    state = staged.groupBy("lead_id").agg(
-        F.count(F.lit(1)).alias("n_calls"),
-        F.count_if(is_connected()).alias("connected_calls"),
-        F.max("date_appel").alias("last_call"),
-    )
-    return _start(state, checkpoint, trigger, Changelog(output, ["lead_id"]).foreach_batch(), "update")
+    """Per staged lead: call count, connected calls and latest call time, added up batch by batch."""
+    table = BatchTotals(output, ["lead_id"], LEAD_TOTALS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staged = stage_calls(batch, lookups.leads, lookups.reps).rows.filter(F.col("lead_id").isNotNull())
+        figures = staged.groupBy("lead_id").agg(
+            F.count(F.lit(1)).alias("n_calls"),
+            F.count_if(is_connected()).alias("connected_calls"),
+            F.max("date_appel").alias("last_call"),
+        )
+        table.write_batch(figures, batch_id)
+
+    return _start(calls, checkpoint, trigger, handle)
 
 
 def lead_funnel_state(spark: SparkSession, output: str) -> DataFrame:
-    current = Changelog(output, ["lead_id"]).current(spark)
+    current = BatchTotals(output, ["lead_id"], LEAD_TOTALS).current(spark)
     return current.select(
         "lead_id",
         "n_calls",
@@ -156,36 +162,34 @@ def lead_funnel_state(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _hours(output: str, fold_every: int) -> BatchTotals:
+    return BatchTotals(output, ["window_start", "statut"], {"n_calls": "sum"}, fold_every)
+
+
 def start_hourly_call_volume(
-    calls: DataFrame, output: str, checkpoint: str, trigger: dict, lateness: str = "10 days 1 hour"
+    calls: DataFrame, output: str, checkpoint: str, trigger: dict, fold_every: int = 100
 ) -> StreamingQuery:
-    """Calls per clock hour of call time and status, late calls included.
+    """Calls per clock hour of call time and status; a call counts however late it arrives.
 
-    Calls may arrive up to ten days after later ones; the watermark keeps
-    an hour's state until calls that late can no longer arrive, then drops
-    it, so state stays bounded.  Times are wall-clock times: they are mapped
-    to instants as if in UTC for the watermark and mapped back on output, so
-    the session time zone never shifts an hour.
+    Each batch stores its own counts, and old batches are folded together, so
+    what is kept grows with the hours and not with the calls.
     """
-    t = parse_timestamp("date_appel")
-    instant = F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), t))
-    counts = (
-        calls.select(instant.alias("call_instant"), "statut")
-        .filter(F.col("call_instant").isNotNull())
-        .withWatermark("call_instant", lateness)
-        .groupBy(F.window("call_instant", "1 hour"), "statut")
-        .agg(F.count(F.lit(1)).alias("n_calls"))
-        .select(
-            F.timestamp_add("SECOND", F.unix_seconds(F.col("window.start")), _epoch()).alias("window_start"),
-            "statut",
-            "n_calls",
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", parse_timestamp("date_appel")).cast("timestamp_ntz")
+        counts = (
+            batch.select(hour.alias("window_start"), "statut")
+            .filter(F.col("window_start").isNotNull())
+            .groupBy("window_start", "statut")
+            .agg(F.count(F.lit(1)).alias("n_calls"))
         )
-    )
-    return _start(counts, checkpoint, trigger, Changelog(output, ["window_start", "statut"]).foreach_batch(), "update")
+        _hours(output, fold_every).write_batch(counts, batch_id)
+
+    return _start(calls, checkpoint, trigger, handle)
 
 
-def hourly_call_volume(spark: SparkSession, output: str) -> DataFrame:
-    return Changelog(output, ["window_start", "statut"]).current(spark)
+def hourly_call_volume(spark: SparkSession, output: str, fold_every: int = 100) -> DataFrame:
+    return _hours(output, fold_every).current(spark)
 
 
 def start_orphan_call_alerts(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def test_ingest_and_scorecard(spark, small_dir, tmp_path, batch):
         stream = SC.read_call_stream(spark, f"{root}/arrivals/*")
         return [
             SC.start_call_ingest(stream, lookups, f"{root}/ingest", f"{root}/ck/ingest", ONCE),
-            *SC.start_rep_scorecard(stream, lookups, f"{root}/card", f"{root}/ck/card", ONCE),
+            SC.start_rep_scorecard(stream, lookups, f"{root}/card", f"{root}/ck/card", ONCE),
             SC.start_lead_funnel_state(stream, lookups, f"{root}/funnel", f"{root}/ck/funnel", ONCE),
         ]
 
@@ -85,17 +87,30 @@ def test_alerts_and_regressions(spark, small_dir, tmp_path, batch):
             SC.start_orphan_call_alerts(stream, raw.leads, f"{root}/orphans", f"{root}/ck/o", ONCE),
             SC.start_rep_email_alerts(stream, raw.commerciaux, f"{root}/emails", f"{root}/ck/e", ONCE),
             SC.start_campaign_regressions(stream, f"{root}/regress", f"{root}/ck/r", ONCE),
-            SC.start_hourly_call_volume(stream, f"{root}/hourly", f"{root}/ck/h", ONCE),
+            SC.start_hourly_call_volume(stream, f"{root}/hourly", f"{root}/ck/h", ONCE, fold_every=3),
         ]
 
     _two_halves(spark, small_dir, "appels", root, start)
     _same(spark.read.parquet(f"{root}/orphans"), A.orphan_calls(raw.appels, raw.leads))
     _same(spark.read.parquet(f"{root}/emails"), A.rep_email_mismatches(raw.appels, raw.commerciaux))
     _same(SC.campaign_regressions(spark, f"{root}/regress"), A.campaign_regressions(raw.appels))
-    hours = SC.hourly_call_volume(spark, f"{root}/hourly")
-    assert hours.agg(F.sum("n_calls")).first()[0] == raw.appels.filter(
-        SC.parse_timestamp("date_appel").isNotNull()
-    ).count()
+    _same(SC.hourly_call_volume(spark, f"{root}/hourly", fold_every=3), _hours(raw.appels))
+
+
+def _hours(calls):
+    hour = F.date_trunc("hour", SC.parse_timestamp("date_appel")).cast("timestamp_ntz").alias("hour")
+    return calls.select(hour, "statut").filter("hour IS NOT NULL").groupBy("hour", "statut").count()
+
+
+def test_hourly_volume_drops_no_call_that_arrives_out_of_order(spark, small_dir, tmp_path):
+    odd = os.path.join(os.path.dirname(small_dir), "odd")
+    root = str(tmp_path)
+
+    def start():
+        return SC.start_hourly_call_volume(SC.read_call_stream(spark, f"{root}/arrivals/*"), f"{root}/hourly", f"{root}/ck", ONCE)
+
+    _two_halves(spark, odd, "appels", root, start)
+    _same(SC.hourly_call_volume(spark, f"{root}/hourly"), _hours(read_raw_tables(spark, odd).appels))
 
 
 def test_keyed_upsert_keeps_last_version(spark, small_dir, tmp_path):
@@ -137,5 +152,6 @@ def test_incremental_scorecard(spark, small_dir, tmp_path, batch):
             seen_contracts = contracts[0].unionByName(contracts[1])
             st = stage_all(raw.commerciaux, raw.leads, seen_calls, seen_contracts)
             _same(card.current(), M.rep_performance(st.reps.rows, st.calls.rows, st.contracts.rows))
+    card = INC.IncrementalScorecard(spark, str(tmp_path), raw.commerciaux, raw.leads)
     card.apply(3, calls[3], contracts[3])
     _same(card.current(), M.rep_performance(staged.reps.rows, staged.calls.rows, staged.contracts.rows))
