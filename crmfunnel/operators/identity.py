@@ -49,13 +49,14 @@ def contact_edges(leads: DataFrame, max_leads_per_value: int = MAX_LEADS_PER_VAL
     return edges.join(linking, ["kind", "value"], "left_semi")
 
 
-def lead_identity_clusters(leads: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def lead_identity_clusters(leads: DataFrame) -> DataFrame:
     """One row per distinct staged lead id: ``cluster_id`` (smallest lead id of its cluster), ``cluster_size``."""
     spark = leads.sparkSession
     store = TableStore(spark)
     edges = store.materialize(contact_edges(leads))
     labels = store.materialize(leads.select("lead_id").distinct().withColumn("label", F.col("lead_id")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         value_labels = edges.join(labels, "lead_id").groupBy("kind", "value").agg(F.min("label").alias("vlabel"))
         offered = edges.join(value_labels, ["kind", "value"]).groupBy("lead_id").agg(F.min("vlabel").alias("offer"))
         stepped = labels.join(offered, "lead_id", "left").select(
@@ -70,10 +71,6 @@ def lead_identity_clusters(leads: DataFrame, max_rounds: int = 1000) -> DataFram
             F.col("label") != F.col("old")
         ).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "lead_id", F.col("label").alias("cluster_id"), "cluster_size"
