@@ -246,34 +246,35 @@ def find_spans(docs: DataFrame, admission: str) -> DataFrame:
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _replaced(text: Column, kind: str, pattern: Pattern, chosen: Callable[[Column, Column, Column], Column]) -> Column:
+    """The text with the chosen matches of a pattern replaced by the kind in brackets."""
+
+    def rebuilt(found: Column) -> Column:
+        gaps, values = found["cut"]["gaps"], found["cut"]["values"]
+
+        def part(gap: Column, k: Column) -> Column:
+            value = F.get(values, k)
+            shown = F.when(chosen(value, gap, F.get(gaps, k + 1)), f"[{kind}]").otherwise(value)
+            return F.concat(gap, F.when(k < F.size(values), shown).otherwise(""))
+
+        return F.when(found["cut"].isNull(), found["text"]).otherwise(F.array_join(F.transform(gaps, part), ""))
+
+    return _once(_once(text, lambda t: F.struct(t.alias("text"), _cut(t, pattern).alias("cut"))), rebuilt)
+
+
 def redact(docs: DataFrame, admission: str) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in brackets; all other columns stay."""
-
-    def replaced(text: Column, kind: str, pattern: Pattern, chosen: Callable[[Column, Column, Column], Column]) -> DataFrame:
-        nonlocal docs
-        docs = docs.withColumn(cut, _cut(text, pattern))
-        gaps, values = F.col(cut)["gaps"], F.col(cut)["values"]
-        parts = F.transform(
-            gaps,
-            lambda gap, k: F.concat(
-                gap,
-                F.when(
-                    k < F.size(values),
-                    F.when(chosen(F.get(values, k), gap, F.get(gaps, k + 1)), f"[{kind}]").otherwise(F.get(values, k)),
-                ).otherwise(""),
-            ),
-        )
-        return docs.withColumn("text", F.when(F.col(cut).isNull(), text).otherwise(F.array_join(parts, ""))).drop(cut)
-
-    cut = "_cut"
-    while cut in docs.columns:
-        cut += "_"
-    docs = docs.withColumn("text", F.col("text").cast("string"))
+    text = F.col("text").cast("string")
     for kind in KINDS:
-        docs = replaced(F.col("text"), kind, STRICT[kind], lambda value, _, __: passes(kind, value))
+        text = _replaced(text, kind, STRICT[kind], lambda value, _, __: passes(kind, value))
     for kind in KINDS:
-        docs = replaced(F.col("text"), kind, LOOSE[kind], lambda value, before, after: _admits(admission, kind, value, before, after))
-    return docs
+        text = _replaced(text, kind, LOOSE[kind], lambda value, before, after: _admits(admission, kind, value, before, after))
+    return docs.withColumn("text", text)
 
 
 def _listed(kind: str, spans: Column) -> Column:
