@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmfunnel.llm.storage import fresh_folder, read_table
+from crmfunnel.llm.storage import fresh_folder, read_table, stored
 
 SALTS = 16
 RECORDS = (
@@ -62,7 +62,11 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         .groupBy("payload_digest")
         .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.struct("page_id", "url")).alias("original"))
         .filter(F.col("_copies") > 1)
-        .select("payload_digest", "original", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+        .select("payload_digest", "original")
+    )
+    # Read back, the shared payloads' size is known, and a small table is sent to the pages instead of moving them.
+    originals = stored(originals, "originals").select(
+        "payload_digest", "original", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     )
     salted = payloads.withColumn("_salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
     keeps = F.col("original").isNull() | F.col("page_id").eqNullSafe(F.col("original.page_id"))
