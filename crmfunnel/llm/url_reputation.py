@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmfunnel.llm.storage import read_table
+from crmfunnel.llm.storage import read_table, stored
 
 SALTS = 16
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -66,7 +66,8 @@ def host_reputation(outcomes: DataFrame, *, strength: float = 20.0, deviations:
         F.count("bad").alias("n_pages"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("n_bad")
     )
     domain, suffix = registered_domain(F.col("host"))
-    hosts = hosts.select("*", domain.alias("domain"), suffix.alias("suffix"))
+    # Written once, so that the levels above do not read the pages again.
+    hosts = stored(hosts.select("*", domain.alias("domain"), suffix.alias("suffix")), "hosts")
     sums = [F.sum("n_pages").alias("n_pages"), F.sum("n_bad").alias("n_bad")]
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
