@@ -174,11 +174,13 @@ def quality_of(text: Column, n_chars: Column, machine: Machine) -> Column:
     return F.arrow_udf(score, "double")(text.cast("string"), n_chars.cast("long"))
 
 
-def scored_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+def scored_quality(spark: SparkSession, source_dir: str, most_rows: int = 10_000) -> DataFrame:
     """The quality of every document, learned from the labels of two thirds of them."""
     docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    known = labels.filter(~held_out).select("doc_id", "quality")
-    machine = train_quality(docs.select("doc_id", "text", "n_chars").join(known, "doc_id"))
+    known = labels.filter(~held_out & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    # Drawing the labels first bounds their number, so that they can go to the texts instead of moving these.
+    drawn = known.sample(fraction=min(1.0, most_rows / max(1, known.count())), seed=3)
+    machine = train_quality(docs.select("doc_id", "text", "n_chars").join(F.broadcast(drawn), "doc_id"), 2 * most_rows)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(F.col("text"), F.col("n_chars"), machine).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
