@@ -11,10 +11,11 @@ stops when no label changes (one scalar count reaches the driver per round).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmfunnel.functions.parsing import stripped
+from crmfunnel.functions.parsing import blank_to_null, stripped
+from crmfunnel.schemas import ACTIVE
 from crmfunnel.sources.store import TableStore
 
 # A phone or email held by more distinct leads than this is a placeholder
@@ -75,3 +76,54 @@ def lead_identity_clusters(leads: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "lead_id", F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+def merged_leads(leads: DataFrame, calls: DataFrame, contracts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per person from staged leads: the cluster's smallest id and each column's latest value that is not blank.
+
+    ``calls`` and ``contracts`` are the tables whose ``lead_id`` is already the
+    surviving id (:func:`under_surviving_ids`).  The latest value comes from the
+    latest created row; a row without a creation time is the oldest, and ties
+    go to the larger lead id, then the larger value.
+    """
+
+    def latest(column: str) -> Column:
+        value = F.col(column)
+        filled = blank_to_null(value.cast("string")).isNotNull()
+        return F.max_by(value, F.when(filled, F.struct("date_creation", "lead_id", value))).alias(column)
+
+    people = (
+        leads.join(clusters.select("lead_id", "cluster_id"), "lead_id")
+        .groupBy("cluster_id")
+        .agg(
+            F.min("date_creation").alias("date_creation"),
+            *[latest(c) for c in ("prenom", "nom", "telephone", "email", "source", "commercial_assigne_id")],
+        )
+    )
+    sizes = clusters.filter(F.col("lead_id") == F.col("cluster_id")).select("cluster_id", F.col("cluster_size").alias("merged_ids"))
+    called = calls.groupBy(F.col("lead_id").alias("cluster_id")).agg(F.count_distinct("appel_id").alias("calls"))
+    signed = (
+        contracts.filter(F.col("statut") == ACTIVE)
+        .groupBy(F.col("lead_id").alias("cluster_id"))
+        .agg(F.count_distinct("contrat_id").alias("active_contracts"))
+    )
+    joined = people.join(sizes, "cluster_id").join(called, "cluster_id", "left").join(signed, "cluster_id", "left")
+    return joined.select(
+        F.col("cluster_id").alias("lead_id"),
+        "merged_ids",
+        "prenom",
+        "nom",
+        "telephone",
+        "email",
+        "date_creation",
+        "source",
+        "commercial_assigne_id",
+        F.coalesce("calls", F.lit(0)).alias("calls"),
+        F.coalesce("active_contracts", F.lit(0)).alias("active_contracts"),
+    )
+
+
+def under_surviving_ids(facts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Staged calls or contracts of known leads, with ``lead_id`` replaced by the surviving id."""
+    survivors = clusters.select("lead_id", "cluster_id")
+    return facts.join(survivors, "lead_id").withColumn("lead_id", F.col("cluster_id")).select(*facts.columns)

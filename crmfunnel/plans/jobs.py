@@ -8,6 +8,8 @@ the others only build their DataFrame and leave the action to the caller.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crmfunnel.operators import analytics as AN
@@ -17,6 +19,9 @@ from crmfunnel.operators import checks as C
 from crmfunnel.operators import identity as ID
 from crmfunnel.operators import models as ML
 from crmfunnel.operators import marts as M
+from crmfunnel.operators import outcomes as O
+from crmfunnel.operators import pseudonyms as P
+from crmfunnel.operators import reconciliation as RC
 from crmfunnel.operators import staging as S
 from crmfunnel.operators.staging import Staged, StagedTables, stage_all
 from crmfunnel.plans import refresh as R
@@ -72,6 +77,22 @@ def contract_staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.contract_staging_rejects(raw.contrats, raw.appels)
 
 
+def staging_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every raw row in staging, one row per raw table."""
+    return RC.staging_reconciliation(_raw(spark, source_dir), _staged(spark, source_dir))
+
+
+def pseudonymise_exports(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Store all four raw tables with pseudonyms as pseudonymised.<name>; returns the leads.
+
+    Without a secret a new random one is used and forgotten, so that nobody
+    can link the pseudonyms to people or to another run.
+    """
+    masked = P.pseudonymise(_raw(spark, source_dir), secret or secrets.token_bytes(32))
+    store = TableStore(spark)
+    return {name: store.write(df, "pseudonymised", name) for name, df in masked.as_dict().items()}["leads"]
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -258,6 +279,16 @@ def conversion_by_connected_calls(spark: SparkSession, source_dir: str) -> DataF
     return AN.conversion_by_connected_calls(st.leads.rows, st.calls.rows, st.contracts.rows)
 
 
+def campaign_premium_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _staged(spark, source_dir)
+    return O.campaign_premium_credit(st.contracts.rows, st.calls.rows)
+
+
+def signature_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _materialized_staging(spark, _raw(spark, source_dir))
+    return O.signature_curve(st["leads"], st["appels"], st["contrats"])
+
+
 def daily_rep_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return AN.daily_rep_activity(_staged(spark, source_dir).calls.rows)
 
@@ -341,6 +372,25 @@ def lead_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return ID.lead_identity_clusters(_staged(spark, source_dir).leads.rows)
 
 
+def merge_duplicate_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One lead record per person, stored as merged.leads.
+
+    Beside it are merged.lead_map (every lead id and its surviving id) and
+    merged.appels and merged.contrats, which hold each staged row of a known
+    lead once, under the surviving id.
+    """
+    raw, store = _raw(spark, source_dir), TableStore(spark)
+    reps = S.stage_reps(raw.commerciaux).rows
+    leads = store.materialize(S.stage_leads(raw.leads, reps).rows)
+    clusters = store.write(ID.lead_identity_clusters(leads), "merged", "lead_map")
+    # Staged against lists without repeats, no call or contract is multiplied.
+    ids, rep_ids = clusters.select("lead_id"), reps.select("commercial_id").distinct()
+    calls = ID.under_surviving_ids(S.stage_calls(raw.appels, ids, rep_ids).rows, clusters)
+    contracts = ID.under_surviving_ids(S.stage_contracts(raw.contrats, raw.appels, ids, rep_ids).rows, clusters)
+    calls, contracts = store.write(calls, "merged", "appels"), store.write(contracts, "merged", "contrats")
+    return store.write(ID.merged_leads(leads, calls, contracts, clusters), "merged", "leads")
+
+
 def _store_metric(spark: SparkSession, model: str, auc: float) -> None:
     metrics = spark.createDataFrame([(model, "held_out_auc", auc)], "model string, metric string, value double")
     TableStore(spark).write(metrics, "models", f"{model}_metrics")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crmfunnel.operators import analytics, audits, checks, marts, staging
+from crmfunnel.operators import analytics, audits, checks, marts, outcomes, reconciliation, staging
 from crmfunnel.plans import jobs
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -22,7 +22,7 @@ CASES = {
 }
 def _extra_cases():
     found = {}
-    for module in (audits, checks, analytics):
+    for module in (audits, checks, analytics, outcomes, reconciliation):
         for attr in dir(module):
             if attr.endswith("_SQL"):
                 name = attr[: -len("_SQL")].lower()
