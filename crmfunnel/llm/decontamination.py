@@ -16,7 +16,7 @@ or table gives no match; other columns are neither read nor changed.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from functools import reduce
 from typing import NamedTuple
 
@@ -65,40 +65,50 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(runs * np.multiply.accumulate(inverse)[: len(runs)])
 
 
-def _common(doc: np.ndarray, item: np.ndarray, free_doc: np.ndarray, free_item: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Places in the item and the document where ``size`` unmarked words agree."""
+def _common(doc: np.ndarray, item: np.ndarray, free_doc: np.ndarray, free_item: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Where ``size`` unmarked words that both have start in the item and the document, each with their hashes."""
 
     def free(marks: np.ndarray) -> np.ndarray:
         taken = np.concatenate([[0], np.cumsum(~marks)])
         return taken[size:] == taken[:-size]
 
     in_doc, in_item = windows(doc, size), windows(item, size)
-    if not in_doc.size or not in_item.size:
-        return []
-    first = {}
-    for at in np.flatnonzero(free(free_doc) & np.isin(in_doc, in_item)).tolist():
-        first.setdefault(int(in_doc[at]), []).append(at)
-    return [(at, place) for at in np.flatnonzero(free(free_item)).tolist() for place in first.get(int(in_item[at]), ())]
+    places = np.flatnonzero(free(free_doc) & np.isin(in_doc, in_item))
+    starts = np.flatnonzero(free(free_item))
+    starts = starts[np.isin(in_item[starts], in_doc[places])]
+    return starts, in_item[starts], places, in_doc[places]
 
 
 def tile(doc: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles of an item in a document: (place in the item, place in the document, words)."""
+    """Greedy tiles of an item in a document: (place in the item, place in the document, words).
+
+    A run that either repeats many times is tiled in one pass over its places, not over all pairs of them.
+    """
     free_doc, free_item = np.ones(len(doc), dtype=bool), np.ones(len(item), dtype=bool)
     tiles, most = [], min(len(doc), len(item))
     while most >= least:
-        low, high, found = least, most, []
+        low, high, found = least, most, None
         while low <= high:  # a common run of some length holds common runs of all smaller ones
             size = (low + high) // 2
-            if places := _common(doc, item, free_doc, free_item, size):
-                found, longest, low = places, size, size + 1
+            common = _common(doc, item, free_doc, free_item, size)
+            if common[0].size:
+                found, longest, low = common, size, size + 1
             else:
                 high = size - 1
-        if not found:
+        if found is None:
             break
-        for at, place in found:
-            if free_item[at : at + longest].all() and free_doc[place : place + longest].all():
-                free_item[at : at + longest] = free_doc[place : place + longest] = False
-                tiles.append((at, place, longest))
+        left = defaultdict(deque)
+        for place, run in zip(found[2].tolist(), found[3].tolist()):
+            left[run].append(place)
+        for at, run in zip(found[0].tolist(), found[1].tolist()):
+            if not free_item[at : at + longest].all():
+                continue
+            while left[run]:  # a place that is taken by now stays taken
+                place = left[run].popleft()
+                if free_doc[place : place + longest].all():
+                    free_item[at : at + longest] = free_doc[place : place + longest] = False
+                    tiles.append((at, place, longest))
+                    break
         most = longest
     return tiles
 

@@ -7,8 +7,10 @@ error.  Only pairs whose smallest possible distance is within the query's
 current k-th are computed again from the original vectors, and enter the
 query's heap.  No true neighbour can be lost that way.
 
-Queries travel in blocks of bounded size, candidates stay where they are read,
-and each task hands on at most k candidates per query.  Vectors that are null,
+Queries travel in blocks of bounded size, one block after the other, candidates
+stay where they are read, and each task hands on at most k candidates per
+query.  What a block finds is stored before the next one starts, so neither the
+driver nor a task ever holds more than one block.  Vectors that are null,
 zero, or hold null or non-finite components take no part; vectors of different
 lengths are not compared.  A query id that is repeated is searched with its
 smallest vector; a repeated candidate counts as often as it occurs; ties go to
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmfunnel.llm.storage import read_table
+from crmfunnel.llm.storage import fresh_folder, read_table, stored
 
 FOUND = "query_id long, vec_id long, score double"
 TILE = 2048
@@ -104,11 +106,12 @@ def search_tile(queries: Coded, tile: Coded, heaps: list[list[tuple[float, int]]
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = 4096) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries`` (both vec_id, embedding) by Euclidean distance."""
     candidates = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    asked = (
+    asked = stored(
         queries.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
         .filter(F.col("vec_id").isNotNull())
         .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
+        .agg(F.min("embedding").alias("embedding")),
+        "queries",
     )
     blocks = max(1, -(-asked.count() // block))
 
@@ -128,15 +131,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = 40
 
         return run
 
-    found = None
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    path = fresh_folder(vectors.sparkSession, "neighbours")
     for number in range(blocks):
         rows = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow().combine_chunks()
         own = [encode(*part) for b in rows.to_batches() for part in usable(b.column(0), b.column(1))]
-        part = candidates.mapInArrow(search(own), FOUND)
-        found = part if found is None else found.union(part)
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        found = candidates.mapInArrow(search(own), FOUND).withColumn("rank", F.row_number().over(order))
+        found.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.parquet(f"{path}/block={number}")
+    return vectors.sparkSession.read.schema("query_id long, rank int, vec_id long, score double").parquet(f"{path}/block=*")
 
 
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crmfunnel.llm import personal_data as P
-from crmfunnel.llm.decontamination import benchmark_matches
+from crmfunnel.llm.decontamination import benchmark_matches, tile
 from crmfunnel.llm.language import language_of, predicted_languages, train_profiles
 from crmfunnel.llm.quality import quality_of, scored_quality, train_quality
 from tests.llm.samples import no_documents, odd_documents
@@ -71,6 +71,15 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert set(map(str, matched(odd_documents(spark), items.limit(0)).values())) == {"[]"}
 
 
+def test_repeated_words_are_tiled_in_one_pass():
+    # One word repeated: every place of the item fits every place of the document.
+    word, other = np.uint64(7), np.uint64(9)
+    doc, item = np.full(1_000_000, word), np.full(2_000, word)
+    assert tile(doc, item, 5) == [(0, 0, 2_000)]
+    parts = np.concatenate([np.append(np.full(8, word), other + np.uint64(k)) for k in range(20_000)])
+    assert [(at, size) for at, _, size in tile(parts, np.full(803, word), 5)] == [(8 * k, 8) for k in range(100)]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
