@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +23,7 @@ from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.parsing import is_blank, parse_timestamp
 from crmfunnel.operators import audits as A
 from crmfunnel.operators.marts import is_connected
+from crmfunnel.operators.sequences import order_key
 from crmfunnel.operators.staging import stage_calls, stage_leads, stage_reps
 from crmfunnel.schemas import RAW_COLUMNS, raw_schema
 from crmfunnel.sources.store import TableStore
@@ -228,70 +229,74 @@ def start_rep_email_alerts(
     return _start(alerts, checkpoint, trigger, sink=output)
 
 
-# The stored call history of the regression job is split into this many lead buckets.
-LEAD_BUCKETS = 256
+# One lead's calls of one day; calls without a valid time form the lead's last block.
+CALL_BLOCK = [*A.LEAD_KEY, "_day"]
+NO_DAY = 2**31 - 1
+# Stored calls are partitioned by periods of so many days.
+PERIOD_DAYS = 30
 
 
 def start_campaign_regressions(calls: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Maintain the campaign-regression set as calls arrive, placing late calls by call time.
 
-    Each batch appends its raw calls to ``<output>/calls``, partitioned by a
-    hash bucket of the lead, then recomputes the regressions of the leads it
-    touched from their whole history and records them with the batch id.  A
-    lead's current regressions are those of the latest batch that touched
-    it, so a late call can both revoke and create regressions.  Only the
-    buckets a batch touched are read back (at most :data:`LEAD_BUCKETS`
-    bucket numbers reach the driver).  Read the result with
-    :func:`campaign_regressions`.
+    Calls are kept in blocks of one lead and day.  A batch recomputes only the
+    blocks that its own calls fall in, from the stored calls of those periods:
+    the regressions inside each block, and the block's first and last call.
+    Its cost therefore depends on how many days the arriving calls span, not on
+    the history before them, also for the group of calls without a lead.  A
+    block's newest version counts, so a late call can both revoke and create
+    regressions.  Read the result with :func:`campaign_regressions`.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        bucket = F.pmod(
-            F.xxhash64(F.col("lead_id").isNull(), F.coalesce("lead_id", F.lit(""))), F.lit(LEAD_BUCKETS)
-        )
-        batch.withColumn("lead_bucket", bucket).write.mode("overwrite").partitionBy("lead_bucket").parquet(
-            f"{output}/calls/{BATCH}={batch_id}"
-        )
-        arrived = spark.read.parquet(f"{output}/calls/{BATCH}={batch_id}")
-        buckets = [r[0] for r in arrived.select("lead_bucket").distinct().collect()]
-        touched = arrived.select(
-            F.col("lead_id").isNull().alias("_lead_null"), F.coalesce("lead_id", F.lit("")).alias("_lead_key")
-        ).distinct()
-        schema = raw_schema("appels").add(BATCH, T.LongType()).add("lead_bucket", T.IntegerType())
-        history = (
-            spark.read.schema(schema)
+        day = F.coalesce(F.unix_date(F.to_date("date_appel")), F.lit(NO_DAY))
+        arriving = A.campaign_calls(batch).withColumn("_day", day).withColumn("period", F.floor(F.col("_day") / PERIOD_DAYS))
+        folder = f"{output}/calls/{BATCH}={batch_id}"
+        arriving.write.mode("overwrite").partitionBy("period").parquet(folder)
+        arrived = spark.read.schema(arriving.schema).parquet(folder)
+        periods = [r[0] for r in arrived.select("period").distinct().collect()]
+        stored = (
+            spark.read.schema(T.StructType([*arriving.schema, T.StructField(BATCH, T.LongType())]))
             .option("basePath", f"{output}/calls")
             .parquet(f"{output}/calls/{BATCH}=*")
-            .filter((F.col(BATCH) <= batch_id) & F.col("lead_bucket").isin(buckets))
-            .select(*RAW_COLUMNS["appels"])
+            .filter((F.col(BATCH) <= batch_id) & F.col("period").isin(periods))
         )
-        keyed = history.withColumn("_lead_null", F.col("lead_id").isNull()).withColumn(
-            "_lead_key", F.coalesce("lead_id", F.lit(""))
+        touched = stored.join(arrived.select(CALL_BLOCK).distinct(), CALL_BLOCK, "left_semi").persist()
+        within = Window.partitionBy(*CALL_BLOCK).orderBy(*[F.asc_nulls_last(c) for c in A.CAMPAIGN_ORDER])
+        previous = {f"_prev_{c}": F.lag(c).over(within) for c in A.CAMPAIGN_VALUES}
+        keyed = touched.withColumns(previous).filter(F.col("campagne_id") < F.col("_prev_campagne_id"))
+        keyed.select(*CALL_BLOCK, "lead_id", *A.CAMPAIGN_VALUES, *previous).write.mode("overwrite").parquet(
+            f"{output}/regressions/{BATCH}={batch_id}"
         )
-        relevant = keyed.join(touched, ["_lead_null", "_lead_key"], "left_semi").drop("_lead_null", "_lead_key")
-        A.campaign_regressions(relevant).write.mode("overwrite").parquet(f"{output}/regressions/{BATCH}={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{output}/touched/{BATCH}={batch_id}")
+        call, order = F.struct(*A.CAMPAIGN_VALUES), order_key(A.CAMPAIGN_ORDER)
+        ends = touched.groupBy(*CALL_BLOCK).agg(F.min_by(call, order).alias("first"), F.max_by(call, order).alias("last"))
+        ends.write.mode("overwrite").parquet(f"{output}/blocks/{BATCH}={batch_id}")
+        touched.unpersist()
 
     return _start(calls, checkpoint, trigger, handle)
 
 
 def campaign_regressions(spark: SparkSession, output: str) -> DataFrame:
-    touched_schema = "_lead_null boolean, _lead_key string, batch_id bigint"
-    touched = spark.read.schema(touched_schema).option("basePath", f"{output}/touched").parquet(
-        f"{output}/touched/{BATCH}=*"
-    )
-    latest = touched.groupBy("_lead_null", "_lead_key").agg(F.max(BATCH).alias(BATCH))
-    # Batches that found no regression wrote no data file, so the schema is given.
-    schema = A.campaign_regressions(spark.createDataFrame([], raw_schema("appels"))).schema.add(BATCH, T.LongType())
-    rows = spark.read.schema(schema).option("basePath", f"{output}/regressions").parquet(
-        f"{output}/regressions/{BATCH}=*"
-    )
-    rows = rows.withColumn("_lead_null", F.col("lead_id").isNull()).withColumn(
-        "_lead_key", F.coalesce("lead_id", F.lit(""))
+    """The regressions inside the newest version of each block, and those from one block of a lead to its next."""
+    key = "_lead_null boolean, _lead_key string, _day int"
+    values = "campagne_id int, campagne_nom string, date_appel timestamp_ntz"
+    previous = "_prev_campagne_id int, _prev_campagne_nom string, _prev_date_appel timestamp_ntz"
+
+    def versions(name: str, columns: str) -> DataFrame:
+        reader = spark.read.schema(f"{key}, {columns}, {BATCH} bigint").option("basePath", f"{output}/{name}")
+        return reader.parquet(f"{output}/{name}/{BATCH}=*")
+
+    blocks = versions("blocks", f"first struct<{values}>, last struct<{values}>")
+    newest = blocks.groupBy(*CALL_BLOCK).agg(F.max_by(F.struct("first", "last"), BATCH).alias("_ends"), F.max(BATCH).alias(BATCH))
+    inside = versions("regressions", f"lead_id string, {values}, {previous}").join(newest.select(*CALL_BLOCK, BATCH), [*CALL_BLOCK, BATCH])
+    before = F.lag("_ends.last").over(Window.partitionBy(*A.LEAD_KEY).orderBy("_day"))
+    between = newest.withColumn("_last", before).select(
+        F.when(~F.col("_lead_null"), F.col("_lead_key")).alias("lead_id"),
+        "_ends.first.*",
+        *[F.col(f"_last.{c}").alias(f"_prev_{c}") for c in A.CAMPAIGN_VALUES],
     )
-    current = rows.join(latest, ["_lead_null", "_lead_key", BATCH], "inner")
-    return current.drop("_lead_null", "_lead_key", BATCH)
+    return A.regressions_among(inside.select(between.columns).union(between))
 
 
 # Reference SQL (DuckDB, over the raw tables) for the final state of the call streams.

@@ -102,15 +102,21 @@ def _hours(calls):
     return calls.select(hour, "statut").filter("hour IS NOT NULL").groupBy("hour", "statut").count()
 
 
-def test_hourly_volume_drops_no_call_that_arrives_out_of_order(spark, small_dir, tmp_path):
+def test_calls_that_arrive_out_of_order_count_like_others(spark, small_dir, tmp_path):
     odd = os.path.join(os.path.dirname(small_dir), "odd")
     root = str(tmp_path)
 
     def start():
-        return SC.start_hourly_call_volume(SC.read_call_stream(spark, f"{root}/arrivals/*"), f"{root}/hourly", f"{root}/ck", ONCE)
+        stream = SC.read_call_stream(spark, f"{root}/arrivals/*")
+        return [
+            SC.start_hourly_call_volume(stream, f"{root}/hourly", f"{root}/ck/h", ONCE),
+            SC.start_campaign_regressions(stream, f"{root}/regress", f"{root}/ck/r", ONCE),
+        ]
 
     _two_halves(spark, odd, "appels", root, start)
-    _same(SC.hourly_call_volume(spark, f"{root}/hourly"), _hours(read_raw_tables(spark, odd).appels))
+    calls = read_raw_tables(spark, odd).appels
+    _same(SC.hourly_call_volume(spark, f"{root}/hourly"), _hours(calls))
+    _same(SC.campaign_regressions(spark, f"{root}/regress"), A.campaign_regressions(calls))
 
 
 def test_keyed_upsert_keeps_last_version(spark, small_dir, tmp_path):
