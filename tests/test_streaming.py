@@ -121,7 +121,7 @@ def test_calls_that_arrive_out_of_order_count_like_others(spark, small_dir, tmp_
 
 def test_keyed_upsert_keeps_last_version(spark, small_dir, tmp_path):
     root = str(tmp_path)
-    target = INC.KeyedUpsert("appels", "appel_id", f"{root}/target")
+    target = INC.KeyedUpsert("appels", "appel_id", f"{root}/target", fold_every=2)
 
     def start():
         return target.start(INC.read_export_stream(spark, "appels", f"{root}/arrivals/*"), f"{root}/ck", ONCE)
@@ -148,7 +148,7 @@ def test_keyed_upsert_keeps_last_version(spark, small_dir, tmp_path):
 
 def test_incremental_scorecard(spark, small_dir, tmp_path, batch):
     raw, staged = batch
-    card = INC.IncrementalScorecard(spark, str(tmp_path), raw.commerciaux, raw.leads)
+    card = INC.IncrementalScorecard(spark, str(tmp_path), raw.commerciaux, raw.leads, fold_every=2)
     calls = _slices(spark, small_dir, "appels")
     contracts = _slices(spark, small_dir, "contrats")
     for i, (c, k) in enumerate(zip(calls, contracts)):
@@ -158,6 +158,6 @@ def test_incremental_scorecard(spark, small_dir, tmp_path, batch):
             seen_contracts = contracts[0].unionByName(contracts[1])
             st = stage_all(raw.commerciaux, raw.leads, seen_calls, seen_contracts)
             _same(card.current(), M.rep_performance(st.reps.rows, st.calls.rows, st.contracts.rows))
-    card = INC.IncrementalScorecard(spark, str(tmp_path), raw.commerciaux, raw.leads)
+    card = INC.IncrementalScorecard(spark, str(tmp_path), raw.commerciaux, raw.leads, fold_every=2)
     card.apply(3, calls[3], contracts[3])
     _same(card.current(), M.rep_performance(staged.reps.rows, staged.calls.rows, staged.contracts.rows))
