@@ -3,14 +3,17 @@
 Strict patterns find e-mail addresses, ip addresses, card numbers (with a
 valid check digit) and international phone numbers.  Loose patterns propose
 more spans: obfuscated addresses, numbers in other notations or with a wrong
-check digit.  Gradient-boosted trees rate the proposals.  They learn how often
-a proposal of the same shape and surroundings passes the strict test, which
-their features do not show, from all proposals of the corpus.  A threshold
-per kind admits only scores at which that share is high enough.
-
-The features are few and discrete, so the corpus is reduced to one count per
-combination before training, and the trained trees become one bit each.
-Everything else happens within a row: nothing is shuffled but those counts.
+check digit.  Whether they count depends on their form: digits, groups and
+separators.  Evidence for a proposal is a strict match, a hinting word before
+it, a valid check digit, or the digit groups of a national phone number.  Each
+form is judged by how many of its own proposals have evidence, so neither its
+share of the corpus nor that of the strict form matters.  Gradient-boosted
+trees, in which every form weighs about the same, stand in for forms that are
+too rare to judge alone.
+
+Forms are few and discrete, so the corpus is reduced to one count per form
+before training, and the verdict on a form is one digit.  Everything else
+happens within a row: nothing is shuffled but those counts.
 
 A null or empty text holds nothing.  Texts count whole, with any number of
 spans.  Positions are in characters, ends exclusive.  Columns other than the
@@ -31,11 +34,24 @@ from pyspark.sql import functions as F
 from crmfunnel.llm.storage import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-# How many values each feature has: kind, digits, groups, hinting word before, and whether
-# the neighbouring characters are blank or missing.
-RADIX = {"kind": 4, "digits": 8, "groups": 4, "hint": 2, "before": 2, "after": 2}
-COMBINATIONS = 4 * 8 * 4 * 2 * 2 * 2
-HINTS = r"(?i)(?:mail|contact|card|karte|carte|tarjeta|visa|account|iban|phone|tel|mobil|call|fax|\bip\b|host|server|address)[^\n]{0,12}$"
+# How many values each feature of a form has: kind, digits, groups, first character, separators,
+# and whether letters or digits adjoin.
+RADIX = {"kind": 4, "digits": 8, "groups": 8, "opening": 4, "separators": 4, "adjoined": 2}
+COMBINATIONS = 4 * 8 * 8 * 4 * 4 * 2
+# How many proposals the trees' opinion of a form counts for.
+STRENGTH = 4
+# Share of a form's proposals with evidence from which those with evidence count.  A tenth of all numbers have a
+# valid check digit by chance.
+EVIDENT = 0.3
+# The share from which the others count too.  A missing hint says little, a wrong check digit much.
+CERTAIN = {"email": 0.5, "ip": 0.5, "card": 0.9, "phone": 0.5}
+# Words that announce each kind, shortly before it.
+HINTS = {
+    "email": r"(?i)(?:mail|contact|address)[^\n]{0,12}$",
+    "ip": r"(?i)(?:\bip\b|host|server|address)[^\n]{0,12}$",
+    "card": r"(?i)(?:card|karte|carte|tarjeta|visa|account|iban)[^\n]{0,12}$",
+    "phone": r"(?i)(?:phone|\btel|mobil|call|fax|contact)[^\n]{0,12}$",
+}
 BLOCK = 256
 
 
@@ -66,6 +82,14 @@ LOOSE = {
 }
 
 
+# Digit groups of phone numbers: after a plus sign, with an area code in brackets, in pairs, or after an area code.
+NATIONAL = (
+    r"^(?:\+.*|\([0-9]{3}\)\x20?[0-9]{3}[\x20.-][0-9]{4}|\(0[0-9]{1,4}\)[\x20/-]?[0-9]{2,}(?:[\x20-][0-9]{2,})*"
+    r"|0[0-9](?:[\x20.-][0-9]{2}){4}|0[0-9]{2,4}[\x20/-][0-9]{3,}(?:[\x20-][0-9]{2,})*)$"
+)
+DATE = r"^0[0-9]([./-])[0-9]{2}\1(?:19|20)[0-9]{2}(?![0-9])"
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -134,34 +158,51 @@ def _located(cut: Column) -> Column:
 
 
 def _combination(kind: str, value: Column, before: Column, after: Column) -> Column:
-    """The number of a proposal's combination of features."""
-    digits = F.length(_digits(value))
-    groups = F.size(F.split(value, "[^0-9A-Za-z]+"))
-    figures = [
-        F.lit(KINDS.index(kind)),
-        F.least(F.floor(digits / 3), F.lit(7)),
-        F.least(groups, F.lit(4)) - 1,
-        F.right(before, F.lit(40)).rlike(HINTS).cast("int"),
-        (~before.rlike(r"[^\s\"'(<:]$")).cast("int"),
-        (~after.rlike(r"^[A-Za-z0-9_]")).cast("int"),
-    ]
-    code = F.lit(0)
-    for figure, size in zip(figures, RADIX.values()):
+    """The number of a proposal's form."""
+    if kind == "email":
+        shape, marks = [F.lit(0)] * 3, [r"\x20", r"[(\[]"]
+    else:
+        least, first = {"ip": 4, "card": 13, "phone": 8}[kind], F.left(value, F.lit(1))
+        shape = [
+            F.least(F.length(_digits(value)) - least, F.lit(7)),
+            F.least(F.size(F.split(value, "[^0-9]+(?=[0-9])")), F.lit(8)) - 1,
+            F.when(first == "+", 3).when(first == "(", 2).when(first == "0", 1).otherwise(0),
+        ]
+        marks = ["[.,]", "/"]
+    separators = value.rlike(marks[0]).cast("int") + 2 * value.rlike(marks[1]).cast("int")
+    code = F.lit(KINDS.index(kind))
+    for figure, size in zip([*shape, separators, _adjoined(before, after).cast("int")], list(RADIX.values())[1:]):
         code = code * size + figure.cast("int")
     return code
 
 
+def _adjoined(before: Column, after: Column) -> Column:
+    return before.rlike("[A-Za-z0-9_]$") | after.rlike("^[A-Za-z0-9_]")
+
+
 def _plausible(kind: str, value: Column) -> Column:
-    """Bounds on a proposal's number of digits."""
+    """Whether a proposal can be of its kind at all."""
     digits = F.length(_digits(value))
-    return {"email": F.lit(True), "ip": digits.between(4, 12), "card": digits.between(13, 19), "phone": digits.between(8, 15)}[kind]
+    if kind == "email":
+        return value.rlike(r"(?:^|[^A-Za-z0-9-])[A-Za-z][A-Za-z0-9-]*$")
+    if kind == "ip":
+        return digits.between(4, 12) & passes("ip", F.regexp_replace(value, r"[.,]\x20?", "."))
+    if kind == "card":
+        return digits.between(13, 19) & value.rlike(r"^[0-9]++(?:([\x20./-])[0-9]++(?:\1[0-9]++)*+)?$")
+    return digits.between(8, 15) & ~value.rlike(DATE)
+
 
+def _evident(kind: str, value: Column, before: Column, after: Column) -> Column:
+    """Whether a proposal has evidence besides its form."""
+    known = F.right(before, F.lit(40)).rlike(HINTS[kind]) | strictly(kind, value)
+    if kind == "ip":
+        return known
+    valid = luhn(_digits(value)) if kind == "card" else value.rlike(r"[(\[]" if kind == "email" else NATIONAL)
+    return known | (valid & ~_adjoined(before, after))
 
-def train_admission(docs: DataFrame, least_share: float = 0.9) -> str:
-    """One character per feature combination: ``1`` if proposals of that kind count as personal data.
 
-    ``least_share`` is the share of admitted proposals that pass the strict test, for each kind.
-    """
+def train_admission(docs: DataFrame) -> str:
+    """One digit per form: ``2`` if its proposals count as personal data, ``1`` if only those with evidence do, else ``0``."""
     text = F.col("text").cast("string")
     cuts = docs.select(*[_cut(text, LOOSE[kind]).alias(kind) for kind in KINDS])
     proposals = cuts.select(
@@ -172,7 +213,7 @@ def train_admission(docs: DataFrame, least_share: float = 0.9) -> str:
                         F.filter(_located(F.col(kind)), lambda s: _plausible(kind, s["value"])),
                         lambda s: F.struct(
                             _combination(kind, s["value"], s["before"], s["after"]).alias("code"),
-                            strictly(kind, s["value"]).cast("int").alias("label"),
+                            _evident(kind, s["value"], s["before"], s["after"]).cast("int").alias("label"),
                         ),
                     )
                     for kind in KINDS
@@ -182,11 +223,14 @@ def train_admission(docs: DataFrame, least_share: float = 0.9) -> str:
     )
     counts = {(r["code"], r["label"]): r["count"] for r in proposals.groupBy("p.code", "p.label").count().collect()}
 
-    # At most one row per combination and label from here on.
+    totals = [counts.get((code, 0), 0) + counts.get((code, 1), 0) for code in range(COMBINATIONS)]
+
+    # At most one row per form and label from here on.  However often a form occurs, it weighs less than 1.1.
     spark = docs.sparkSession
-    known = F.create_map(*[F.lit(x) for (code, label), n in counts.items() for x in (code * 2 + label, float(n))]) if counts else None
+    known = [(code * 2 + label, n / (totals[code] + STRENGTH)) for (code, label), n in counts.items()]
     rows = spark.range(0, 2 * COMBINATIONS, numPartitions=1).withColumn("label", (F.col("id") % 2).cast("double"))
     prior = F.when(F.col("label") == 1, 0.01).otherwise(0.09)
+    known = F.create_map(*[F.lit(x) for pair in known for x in pair]) if known else None
     weight = prior if known is None else prior + F.coalesce(F.try_element_at(known, F.col("id").cast("int")), F.lit(0.0))
     rest, figures = F.floor(F.col("id") / 2), []
     for name, size in reversed(RADIX.items()):
@@ -201,23 +245,17 @@ def train_admission(docs: DataFrame, least_share: float = 0.9) -> str:
     scored = trees.transform(table.filter("label = 0")).select((F.col("id") / 2).cast("int"), vector_to_array("probability")[1])
     scores = dict(map(tuple, scored.collect()))
 
-    admitted = set()
-    for kind in range(len(KINDS)):
-        codes = range(kind * COMBINATIONS // 4, (kind + 1) * COMBINATIONS // 4)
-        right = total = 0.0
-        seen: list[int] = []
-        for code in sorted(codes, key=lambda c: -scores[c]):
-            seen.append(code)
-            right += counts.get((code, 1), 0)
-            total += counts.get((code, 0), 0) + counts.get((code, 1), 0)
-            if total and right >= least_share * total and scores[code] >= 0.5:
-                admitted.update(seen)
-    return "".join("1" if code in admitted else "0" for code in range(COMBINATIONS))
+    def verdict(code: int) -> str:
+        share = (counts.get((code, 1), 0) + STRENGTH * scores[code]) / (totals[code] + STRENGTH)
+        return "2" if share >= CERTAIN[KINDS[code * len(KINDS) // COMBINATIONS]] else "1" if share >= EVIDENT else "0"
+
+    return "".join(map(verdict, range(COMBINATIONS)))
 
 
 def _admits(admission: str, kind: str, value: Column, before: Column, after: Column) -> Column:
     code = _combination(kind, value, before, after)
-    wanted = F.substring(F.lit(admission), code + 1, F.lit(1)) == "1"
+    verdict = F.substring(F.lit(admission), code + 1, F.lit(1))
+    wanted = (verdict == "2") | ((verdict == "1") & _evident(kind, value, before, after))
     return _plausible(kind, value) & ~strictly(kind, value) & wanted
 
 

@@ -136,6 +136,20 @@ def test_trained_proposals_and_redaction(spark):
     assert P.redact(odd_documents(spark), P.train_admission(no_documents(spark))).count() == 13
 
 
+@pytest.mark.parametrize("n_national", [1, 100, 400])
+def test_forms_count_however_common_they_are(spark, n_national):
+    # Made-up contacts in two notations, a made-up card number with dots, and numbers that are no personal data.
+    texts = [f"Please call +1 (555) 010-{1000 + k} now" for k in range(200)]
+    texts += [f"Please call (555) 010-{1000 + k} now" for k in range(n_national)]
+    texts += ["Paid with 4111.1111.1111.1111 today"] * 3
+    other = [f"Order {10**15 + 7 * k} of 01.02.2024 10:30, {k % 9 + 1},234,567,890 pieces, 0.{k + 10**8} each" for k in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts + other)), "doc_id long, text string")
+    clean = [r.text for r in P.redact(docs, P.train_admission(docs)).orderBy("doc_id").collect()]
+    assert set(clean[: 200 + n_national]) == {"Please call [phone] now"}
+    assert set(clean[200 + n_national : len(texts)]) == {"Paid with [card] today"}
+    assert all((text == was) != any(_plain_spans(was, "card")) for text, was in zip(clean[len(texts) :], other))
+
+
 @pytest.mark.parametrize("digits,valid", [("4111111111111111", True), ("4111111111111112", False), ("0", True)])
 def test_check_digit(spark, digits, valid):
     assert spark.range(1).select(P.luhn(F.lit(digits))).first()[0] is valid
