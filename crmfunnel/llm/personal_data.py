@@ -23,6 +23,7 @@ text are neither read nor changed; an empty table admits no proposal.
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import add
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -53,6 +54,7 @@ HINTS = {
     "phone": r"(?i)(?:phone|\btel|mobil|call|fax|contact)[^\n]{0,12}$",
 }
 BLOCK = 256
+PIECE = 1024
 
 
 class Pattern(NamedTuple):
@@ -97,12 +99,12 @@ def _digits(value: Column) -> Column:
 def luhn(digits: Column) -> Column:
     """Whether a string of digits ends in the right check digit."""
 
-    def add(total: Column, place: Column) -> Column:
+    def plus(total: Column, place: Column) -> Column:
         digit = F.ascii(F.substring(digits, -place, F.lit(1))) - 48
         doubled = digit * 2 - F.when(digit > 4, 9).otherwise(0)
         return total + F.when(place % 2 == 0, doubled).otherwise(digit)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
+    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), plus) % 10 == 0
 
 
 def passes(kind: str, value: Column) -> Column:
@@ -120,8 +122,8 @@ def strictly(kind: str, value: Column) -> Column:
     return F.when(value.rlike(f"^(?:{STRICT[kind].regex})$"), passes(kind, value)).otherwise(False)
 
 
-def running_totals(numbers: Column) -> Column:
-    """Totals up to each element of an array, built a block at a time so that long arrays stay cheap."""
+def running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Totals or maxima up to each element of an array, built a block at a time so that long arrays stay cheap."""
     blocks = F.transform(
         F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / BLOCK).cast("int")),
         lambda b: F.slice(numbers, b * BLOCK + 1, F.lit(BLOCK)),
@@ -129,8 +131,8 @@ def running_totals(numbers: Column) -> Column:
 
     def extend(done: Column, block: Column) -> Column:
         before = F.coalesce(F.try_element_at(F.try_element_at(done, F.lit(-1)), F.lit(-1)), F.lit(0).cast("long"))
-        add = lambda out, n: F.concat(out, F.array(F.coalesce(F.try_element_at(out, F.lit(-1)), before) + n))
-        return F.concat(done, F.array(F.aggregate(block, F.array().cast("array<long>"), add)))
+        extended = lambda out, n: F.concat(out, F.array(join(F.coalesce(F.try_element_at(out, F.lit(-1)), before), n)))
+        return F.concat(done, F.array(F.aggregate(block, F.array().cast("array<long>"), extended)))
 
     return F.flatten(F.aggregate(blocks, F.array().cast("array<array<long>>"), extend))
 
@@ -150,7 +152,7 @@ def _located(cut: Column) -> Column:
     )
     located = F.arrays_zip(
         cut["values"].alias("value"),
-        F.slice(running_totals(lengths), F.lit(1), F.size(cut["values"])).alias("start"),
+        F.slice(running(lengths, add), F.lit(1), F.size(cut["values"])).alias("start"),
         F.slice(cut["gaps"], F.lit(1), F.size(cut["values"])).alias("before"),
         F.slice(cut["gaps"], F.lit(2), F.size(cut["values"])).alias("after"),
     )
@@ -259,6 +261,19 @@ def _admits(admission: str, kind: str, value: Column, before: Column, after: Col
     return _plausible(kind, value) & ~strictly(kind, value) & wanted
 
 
+def _spans(located: Column, chosen: Callable[[Column], Column]) -> Column:
+    span = lambda s: F.struct(s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"))
+    return F.transform(F.filter(located, chosen), span)
+
+
+def _strict_spans(cut: Column, kind: str) -> Column:
+    return _spans(_located(cut), lambda s: passes(kind, s["value"]))
+
+
+def _further_spans(cut: Column, kind: str, admission: str) -> Column:
+    return _spans(_located(cut), lambda s: _admits(admission, kind, s["value"], s["before"], s["after"]))
+
+
 def find_spans(docs: DataFrame, admission: str) -> DataFrame:
     """``docs`` (doc_id, text) with the spans (start, end) of each kind: ``base_<kind>`` and ``added_<kind>``."""
     text = F.col("text").cast("string")
@@ -267,20 +282,10 @@ def find_spans(docs: DataFrame, admission: str) -> DataFrame:
         *[_cut(text, STRICT[kind]).alias(f"base_{kind}") for kind in KINDS],
         *[_cut(text, LOOSE[kind]).alias(f"added_{kind}") for kind in KINDS],
     )
-    span = lambda s: F.struct(s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"))
     return cuts.select(
         "doc_id",
-        *[
-            F.transform(F.filter(_located(F.col(f"base_{kind}")), lambda s: passes(kind, s["value"])), span).alias(f"base_{kind}")
-            for kind in KINDS
-        ],
-        *[
-            F.transform(
-                F.filter(_located(F.col(f"added_{kind}")), lambda s: _admits(admission, kind, s["value"], s["before"], s["after"])),
-                span,
-            ).alias(f"added_{kind}")
-            for kind in KINDS
-        ],
+        *[_strict_spans(F.col(f"base_{kind}"), kind).alias(f"base_{kind}") for kind in KINDS],
+        *[_further_spans(F.col(f"added_{kind}"), kind, admission).alias(f"added_{kind}") for kind in KINDS],
     )
 
 
@@ -289,30 +294,65 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _replaced(text: Column, kind: str, pattern: Pattern, chosen: Callable[[Column, Column, Column], Column]) -> Column:
-    """The text with the chosen matches of a pattern replaced by the kind in brackets."""
+def _merged(spans: Column) -> Column:
+    """Sorted spans (start, back, kind), ``back`` being the negative end, with overlapping ones made one.
+
+    A merged span has the kind of its first member, the longest if several start there.
+    """
+
+    def joined(ends: Column) -> Column:
+        first = lambda k: (k == 0) | (F.get(spans, k)["start"] >= F.get(ends, k - 1))
+        heads = F.filter(F.sequence(F.lit(0), F.size(spans) - 1), first)
+        end = lambda heads, i: F.get(ends, F.coalesce(F.get(heads, i + 1), F.size(spans)) - 1)
+        whole = lambda heads: F.transform(
+            heads, lambda k, i: F.struct(F.get(spans, k)["start"].alias("start"), end(heads, i).alias("end"), F.get(spans, k)["kind"].alias("kind"))
+        )
+        return _once(heads, whole)
+
+    return _once(running(F.transform(spans, lambda s: -s["back"]), F.greatest), joined)
 
-    def rebuilt(found: Column) -> Column:
-        gaps, values = found["cut"]["gaps"], found["cut"]["values"]
 
-        def part(gap: Column, k: Column) -> Column:
-            value = F.get(values, k)
-            shown = F.when(chosen(value, gap, F.get(gaps, k + 1)), f"[{kind}]").otherwise(value)
-            return F.concat(gap, F.when(k < F.size(values), shown).otherwise(""))
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with each of the sorted, separate spans replaced by its kind in brackets."""
 
-        return F.when(found["cut"].isNull(), found["text"]).otherwise(F.array_join(F.transform(gaps, part), ""))
+    def rebuilt(pieces: Column) -> Column:
+        # Pieces of fixed length, so that a span far into a long text is reached without counting all characters before it.
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / PIECE).cast("int")
+            near = F.array_join(F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+            return F.substring(near, (start - first * PIECE + 1).cast("int"), (end - start).cast("int"))
 
-    return _once(_once(text, lambda t: F.struct(t.alias("text"), _cut(t, pattern).alias("cut"))), rebuilt)
+        def part(span: Column, i: Column) -> Column:
+            start = F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(F.lit(0).cast("long"))
+            return F.concat(between(start, span["start"]), F.lit("["), span["kind"], F.lit("]"))
+
+        rest = between(F.element_at(spans, -1)["end"], F.length(text).cast("long"))
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
+
+    return _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), rebuilt)
 
 
 def redact(docs: DataFrame, admission: str) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind in brackets; all other columns stay."""
-    text = F.col("text").cast("string")
-    for kind in KINDS:
-        text = _replaced(text, kind, STRICT[kind], lambda value, _, __: passes(kind, value))
-    for kind in KINDS:
-        text = _replaced(text, kind, LOOSE[kind], lambda value, before, after: _admits(admission, kind, value, before, after))
-    return docs.withColumn("text", text)
+    """``docs`` with every span in ``text`` replaced by its kind in brackets; all other columns stay.
+
+    All spans are found before any is replaced, and overlapping ones are replaced as one.  A number directly beside
+    another, which patterns take for one long number, shows only once its neighbour is gone; so texts with a
+    replacement are searched once more.
+    """
+
+    def clean(text: Column) -> Column:
+        def named(kind: str) -> list[Column]:
+            strict = _once(_cut(text, STRICT[kind]), lambda cut: _strict_spans(cut, kind))
+            further = _once(_cut(text, LOOSE[kind]), lambda cut: _further_spans(cut, kind, admission))
+            entry = lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), F.lit(kind).alias("kind"))
+            return [F.transform(strict, entry), F.transform(further, entry)]
+
+        spans = F.array_sort(F.concat(*[found for kind in KINDS for found in named(kind)]))
+        replaced = lambda spans: F.when(F.size(spans) > 0, _once(_merged(spans), lambda merged: _replaced(text, merged))).otherwise(text)
+        return _once(spans, replaced)
+
+    again = lambda text: F.when(text.rlike(rf"\[(?:{'|'.join(KINDS)})\]"), clean(text)).otherwise(text)
+    return docs.withColumn("text", _once(_once(F.col("text").cast("string"), clean), again))
 
 
 def _listed(kind: str, spans: Column) -> Column:

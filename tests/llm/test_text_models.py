@@ -150,6 +150,24 @@ def test_forms_count_however_common_they_are(spark, n_national):
     assert all((text == was) != any(_plain_spans(was, "card")) for text, was in zip(clean[len(texts) :], other))
 
 
+def test_overlapping_spans_are_replaced_whole(spark):
+    # Made-up numbers and addresses of which more than one pattern takes a part, and long texts with many of them.
+    cases = {
+        "Call +33.1.42.68.53.00 today": "Call [phone] today",
+        "é😀 4111 1111 1111 1111 and 10.0.0.1@a.example, 10.0.0.1": "é😀 [card] and [email], [ip]",
+        "+1 (826) 555-4081 190.137.223.204": "[phone] [ip]",
+        "10.0.0.1 4111 1111 1111 1111": "[ip] [card]",
+        "é😀 a.b@c.d\n" * 3_000: "é😀 [email]\n" * 3_000,
+        "x" * 1_024 + " 10.0.0.1": "x" * 1_024 + " [ip]",
+        "10.0.0.1 " + "y" * 5_000: "[ip] " + "y" * 5_000,
+        "": "",
+        None: None,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    clean = P.redact(docs, "0" * P.COMBINATIONS).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == list(cases.values())
+
+
 @pytest.mark.parametrize("digits,valid", [("4111111111111111", True), ("4111111111111112", False), ("0", True)])
 def test_check_digit(spark, digits, valid):
     assert spark.range(1).select(P.luhn(F.lit(digits))).first()[0] is valid
