@@ -19,7 +19,11 @@ from crmfunnel.llm.storage import read_table, stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null texts and those without a letter."""
-    language = language_of(F.col("text"), train_profiles(docs))
+    profiles = train_profiles(docs)
+    if not profiles.names:
+        # No row states its language, so none can be told; texts with a letter stay all the same.
+        return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
+    language = language_of(F.col("text"), profiles)
     return docs.filter(language["lang_pred"] != UNDETERMINED)
 
 

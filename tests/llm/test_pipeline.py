@@ -22,6 +22,13 @@ def test_stages_on_odd_rows(spark, small_dir):
     assert stages["packing"](spark, redacted, small_dir).select("doc_id").distinct().count() == 5
 
 
+def test_documents_without_any_stated_language_stay(spark, small_dir):
+    docs = odd_documents(spark)
+    stage = dict(corpus_pipeline.STAGES)["language"]
+    ids = lambda kept: sorted(r.doc_id or 0 for r in kept.collect())
+    assert ids(stage(spark, docs.withColumn("lang", F.lit(None).cast("string")), small_dir)) == ids(stage(spark, docs, small_dir))
+
+
 def test_empty_corpus(spark, small_dir):
     docs = no_documents(spark)
     for _, stage in corpus_pipeline.STAGES:
