@@ -95,7 +95,8 @@ def best_fit(items: DataFrame, size: int) -> DataFrame:
                 "_rank", pa.array(ranks)
             )
 
-    keyed = items.withColumn("length", F.col("length").cast("int"))
+    # Sorting by ranges reads its input twice, so that is computed and stored first.
+    keyed = stored(items.withColumn("length", F.col("length").cast("int")), "items")
     spread = keyed.repartitionByRange(F.desc("length"), F.xxhash64(*keyed.columns))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.schema)
     ranked = stored(spread.mapInArrow(number, f"{schema}, _task int, _rank long"), "ranked")
