@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crmfunnel.operators import analytics as AN
 from crmfunnel.operators import approx as X
 from crmfunnel.operators import audits as A
+from crmfunnel.operators import call_patterns as CP
+from crmfunnel.operators import call_windows as CW
 from crmfunnel.operators import checks as C
 from crmfunnel.operators import identity as ID
 from crmfunnel.operators import models as ML
@@ -340,6 +342,32 @@ def longest_call_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return AN.longest_call_gap(_staged(spark, source_dir).calls.rows)
 
 
+def _stored_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged calls, computed once for jobs that read them several times."""
+    return TableStore(spark).materialize(_staged(spark, source_dir).calls.rows)
+
+
+def reached_after_missed_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leads reached only after at least three unanswered calls in a row within a week."""
+    return CP.reached_after_missed_calls(_stored_calls(spark, source_dir))
+
+
+def overlapping_rep_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of calls that one rep held at the same time: shared accounts and wrong call times."""
+    return CP.overlapping_rep_calls(_stored_calls(spark, source_dir))
+
+
+def last_caller_before_signature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rep who last reached each contract's lead before it signed."""
+    st = _staged(spark, source_dir)
+    return CW.last_caller_before_signature(TableStore(spark).materialize(st.contracts.rows), st.calls.rows)
+
+
+def rolling_distinct_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct leads that each rep called in the 28 days up to each day."""
+    return CW.rolling_distinct_leads(_stored_calls(spark, source_dir))
+
+
 def streaming_late_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calls arriving more than a day behind the latest call time already seen."""
     return A.late_calls(_raw(spark, source_dir).appels)
