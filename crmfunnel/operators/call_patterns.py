@@ -49,26 +49,27 @@ def reached_after_missed_calls(calls: DataFrame) -> DataFrame:
     columns = ["lead_id", "end.date_appel", "end.appel_id", "missed_calls", "first_missed_at"]
 
     # What each day leaves open: its last run, which is the whole day if nothing ended one.
-    open_runs = runs.filter(F.col("end").isNull())
     days = runs.groupBy("lead_id", "day").agg(
         F.max(F.when(F.col("run") == 0, F.struct("end", "missed_calls", "first_missed_at"))).alias("begin"),
         F.max(F.when(F.col("end").isNull(), F.struct("run", "missed_calls", "first_missed_at"))).alias("last"),
-        F.max(F.col("end").isNotNull()).alias("broken"),
+        F.max(F.col("end").isNotNull()).alias("ended"),
     )
     number = F.date_diff("day", F.lit("1970-01-01").cast("date"))
-    week = Window.partitionBy("lead_id").orderBy("number").rangeBetween(1 - WITHIN_DAYS, -1)
-    before = F.collect_list(F.struct("number", "broken", "last")).over(week)
+    week = Window.partitionBy("lead_id").orderBy("number").rangeBetween(-WITHIN_DAYS, -1)
+    oldest = F.col("number") - WITHIN_DAYS
     pending = (
         days.withColumn("number", number)
-        .withColumn("before", before)
+        .withColumn("before", F.collect_list(F.struct("number", "ended", "last")).over(week))
         .filter(F.col("begin.end.statut") == CONNECTED)
-        .withColumn("since", F.array_max(F.transform(F.filter("before", lambda d: d["broken"]), lambda d: d["number"])))
-        .withColumn("open", F.filter("before", lambda d: F.col("since").isNull() | (d["number"] >= F.col("since"))))
+        .withColumn("whole", F.filter("before", lambda d: d["number"] > oldest))
+        .withColumn("since", F.array_max(F.transform(F.filter("whole", lambda d: d["ended"]), lambda d: d["number"])))
+        .withColumn("open", F.filter("whole", lambda d: F.col("since").isNull() | (d["number"] >= F.col("since"))))
+        .withColumn("reach", F.get(F.filter("before", lambda d: d["number"] == oldest), F.lit(0))["last"]["run"])
         .select(
             "lead_id",
             F.date_sub("day", WITHIN_DAYS).alias("day"),
+            F.when(F.col("since").isNull(), F.col("reach")).alias("run"),
             F.col("begin.end").alias("end"),
-            "since",
             (
                 F.col("begin.missed_calls")
                 + F.aggregate("open", F.lit(0).cast("long"), lambda n, d: n + F.coalesce(d["last"]["missed_calls"], F.lit(0)))
@@ -79,19 +80,18 @@ def reached_after_missed_calls(calls: DataFrame) -> DataFrame:
         )
     )
     # A run that no day since has ended may reach back into the day a week before.
-    oldest = (
+    reaching = pending.filter("run IS NOT NULL")
+    more = (
         rows.filter("missed")
-        .join(open_runs.select("lead_id", "day", "run"), ["lead_id", "day", "run"], "left_semi")
-        .join(pending.filter("since IS NULL").select("lead_id", "day", "end"), ["lead_id", "day"])
+        .join(reaching.select("lead_id", "day", "run", "end"), ["lead_id", "day", "run"])
         .filter(_seconds("end.date_appel", "date_appel") <= WITHIN_DAYS * 86_400)
-        .groupBy("lead_id", "day")
-        .agg(F.count(F.lit(1)).alias("more"), F.min("date_appel").alias("oldest"))
+        .select("lead_id", "end", F.lit(1).cast("long").alias("missed_calls"), F.col("date_appel").alias("first_missed_at"))
     )
-    crossing = pending.join(oldest, ["lead_id", "day"], "left").withColumns(
-        {
-            "missed_calls": F.col("missed_calls") + F.coalesce("more", F.lit(0)),
-            "first_missed_at": F.least("oldest", "first_missed_at"),
-        }
+    crossing = (
+        pending.select("lead_id", "end", "missed_calls", "first_missed_at")
+        .union(more)
+        .groupBy("lead_id", "end")
+        .agg(F.sum("missed_calls").alias("missed_calls"), F.min("first_missed_at").alias("first_missed_at"))
     )
     found = reached.filter("run > 0").select(columns).union(crossing.select(columns))
     return found.filter(F.col("missed_calls") >= MISSED_AT_LEAST).withColumnRenamed("date_appel", "connected_at")
