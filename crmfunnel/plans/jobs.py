@@ -17,9 +17,11 @@ from crmfunnel.operators import approx as X
 from crmfunnel.operators import audits as A
 from crmfunnel.operators import call_patterns as CP
 from crmfunnel.operators import call_windows as CW
+from crmfunnel.operators import called_leads as CL
 from crmfunnel.operators import checks as C
 from crmfunnel.operators import identity as ID
 from crmfunnel.operators import models as ML
+from crmfunnel.operators import load_changes as LC
 from crmfunnel.operators import marts as M
 from crmfunnel.operators import outcomes as O
 from crmfunnel.operators import pseudonyms as P
@@ -27,7 +29,7 @@ from crmfunnel.operators import reconciliation as RC
 from crmfunnel.operators import staging as S
 from crmfunnel.operators.staging import Staged, StagedTables, stage_all
 from crmfunnel.plans import refresh as R
-from crmfunnel.sources.raw import RawTables, read_raw_tables
+from crmfunnel.sources.raw import RawTables, read_raw_table, read_raw_tables
 from crmfunnel.sources.store import TableStore
 
 
@@ -342,6 +344,22 @@ def longest_call_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return AN.longest_call_gap(_staged(spark, source_dir).calls.rows)
 
 
+def called_leads_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct called leads per source, campaign, rep and month in any mix.
+
+    The sketches are stored as summaries.called_leads, which answers further questions without the calls.
+    """
+    st = _staged(spark, source_dir)
+    summaries = CL.called_leads_summaries(st.leads.rows, st.calls.rows)
+    return CL.called_leads_cube(TableStore(spark).write(summaries, "summaries", "called_leads"))
+
+
+def contract_load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts added, removed or changed since the load in contrats_precedents."""
+    before, after = (read_raw_table(spark, source_dir, table) for table in ("contrats_precedents", "contrats"))
+    return LC.load_changes(before, after, "contrat_id")
+
+
 def _stored_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged calls, computed once for jobs that read them several times."""
     return TableStore(spark).materialize(_staged(spark, source_dir).calls.rows)

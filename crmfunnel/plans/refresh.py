@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crmfunnel.operators import audits as A
@@ -17,7 +17,7 @@ from crmfunnel.operators import marts as M
 from crmfunnel.operators import staging as S
 from crmfunnel.operators.staging import Staged
 from crmfunnel.schemas import RAW_TABLES
-from crmfunnel.sources.raw import CORRUPT_COLUMN, RawTables, ragged_rows, read_raw_csv
+from crmfunnel.sources.raw import CORRUPT_COLUMN, RawTables, read_raw_csv
 from crmfunnel.sources.store import TableStore
 
 
@@ -29,18 +29,22 @@ def load_raw_exports(spark: SparkSession, paths: dict[str, str], store: TableSto
     """Load the four ';'-separated exports into raw tables, replacing the previous load.
 
     ``paths`` maps each raw table name to its export file or folder.  A table
-    whose export has a ragged row keeps its previous raw table and the load
-    raises :class:`RaggedExportError` after the other tables are stored.
+    whose export has a ragged row, a blank line for one, keeps its previous raw
+    table and the load raises :class:`RaggedExportError` after the other tables
+    are stored.  Each export is read once: its rows are checked while they are
+    written, and only then does the table point to them.
     Out: ``table_name, row_count``.
     """
     counts, failed = [], []
     for table in RAW_TABLES:
-        parsed = read_raw_csv(spark, paths[table], table)
-        checked = store.materialize(parsed)
-        if ragged_rows(checked).limit(1).count():
+        checked = Observation()
+        ragged = F.count(F.when(F.col(CORRUPT_COLUMN).isNotNull(), 1)).alias("ragged")
+        rows = read_raw_csv(spark, paths[table], table).observe(checked, ragged)
+        location = store.save(rows.drop(CORRUPT_COLUMN), "raw", table)
+        if checked.get["ragged"]:
             failed.append(table)
             continue
-        stored = store.write(checked.drop(CORRUPT_COLUMN), "raw", table)
+        stored = store.publish(location, "raw", table)
         counts.append((table, stored.count()))
     if failed:
         raise RaggedExportError(f"ragged rows in {', '.join(failed)}; previous raw tables kept")

@@ -90,7 +90,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
     spanning = lines.filter(~whole).groupBy("file", "start").agg(F.array_join(parts["value"], "\n").alias("record"))
     records = lines.filter(whole).select(F.col("value").alias("record")).union(spanning.select("record"))
-    return records.select(F.regexp_replace("record", r"\r\z", "").alias("record")).filter(F.col("record") != "")
+    return records.select(F.regexp_replace("record", r"\r\z", "").alias("record"))
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -100,7 +100,8 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     field is NULL and a quoted empty field is ``''``; quoted fields may hold
     ``;``, doubled quotes and line breaks.  The result carries an extra
     ``_corrupt_record`` column that is non-NULL on rows whose field count is
-    wrong, so the caller can refuse the load (see :func:`crmfunnel.plans.refresh.load_raw_exports`).
+    wrong, blank lines included, so the caller can refuse the load (see
+    :func:`crmfunnel.plans.refresh.load_raw_exports`).
     """
     columns = [*RAW_COLUMNS[table], CORRUPT_COLUMN]
     options = {
@@ -112,9 +113,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     }
     parsed = F.from_csv("record", ", ".join(f"`{c}` string" for c in columns), options)
-    return read_records(spark, path).select(parsed.alias("row")).select("row.*")
-
-
-def ragged_rows(df: DataFrame) -> DataFrame:
-    """Rows of :func:`read_raw_csv` whose field count did not match the header."""
-    return df.filter(F.col(CORRUPT_COLUMN).isNotNull())
+    # The parser skips a blank line, which is a row without its fields.
+    ragged = F.when(F.col("record") == "", F.col("record")).otherwise(F.col(f"row.{CORRUPT_COLUMN}"))
+    rows = read_records(spark, path).withColumn("row", parsed)
+    return rows.select(*[f"row.{c}" for c in RAW_COLUMNS[table]], ragged.alias(CORRUPT_COLUMN))

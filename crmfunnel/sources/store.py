@@ -39,8 +39,16 @@ class TableStore:
         version can finish.  Old versions stay until the storage's own
         retention removes them.
         """
+        return self.publish(self.save(df, layer, name), layer, name)
+
+    def save(self, df: DataFrame, layer: str, name: str) -> str:
+        """Write a version of ``layer.name`` that nobody sees yet and return its folder."""
         location = f"{self.path(layer, name)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(location)
+        return location
+
+    def publish(self, location: str, layer: str, name: str) -> DataFrame:
+        """Make a saved version the current one."""
         self._register(layer, name, location)
         return self.spark.read.parquet(location)
 

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from crmfunnel.operators import approx as X
+from crmfunnel.operators.called_leads import EXACT_CALLED_LEADS_SQL
 from crmfunnel.operators.staging import stage_all
+from crmfunnel.plans.jobs import called_leads_cube
 from crmfunnel.sources.raw import read_raw_tables
+from tests.conftest import data_dir
+from tests.oracle import duck, duck_rows, spark_rows
 
 
 def _calls(spark, directory):
@@ -103,3 +108,14 @@ def test_distinct_leads_of_small_reps(spark):
     for r in X.approx_distinct_leads_per_rep(calls).collect():
         exact = r.commercial_id % 20 + 1
         assert abs(r.approx_distinct_leads - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_called_leads_cube_within_five_percent(spark, scale):
+    df = called_leads_cube(spark, data_dir(scale))
+    columns, exact = duck_rows(duck(data_dir(scale)), EXACT_CALLED_LEADS_SQL)
+    assert columns == df.columns
+    exact = {row[:-1]: row[-1] for row in exact}
+    got = {row[:-1]: row[-1] for row in spark_rows(df)}
+    assert got.keys() == exact.keys() and len({row[0] for row in got}) == 16
+    assert all(abs(got[row] - n) <= 0.05 * n for row, n in exact.items())

@@ -59,6 +59,22 @@ def test_ragged_export_keeps_previous_table(spark, exports, tmp_path):
     assert store.read("raw", "appels").count() == 1
 
 
+@pytest.mark.parametrize("blank", ["", "\r"])
+def test_blank_line_keeps_previous_table(spark, exports, tmp_path, blank):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    load_raw_exports(spark, exports, store)
+    with open(exports["commerciaux"], "w", encoding="utf-8", newline="") as f:
+        f.write(f"id;email;nom\n1;a;b\n{blank}\n2;a;b\n")
+    with pytest.raises(RaggedExportError, match="commerciaux"):
+        load_raw_exports(spark, exports, store)
+    assert store.read("raw", "commerciaux").count() == 3
+    # Inside quotes a blank line is text.
+    with open(exports["commerciaux"], "w", encoding="utf-8", newline="") as f:
+        f.write(f'id;email;nom\n1;a;"b\n{blank}\nc"\n2;a;b\n')
+    load_raw_exports(spark, exports, store)
+    assert {r.nom for r in store.read("raw", "commerciaux").collect()} == {f"b\n{blank}\nc", "b"}
+
+
 def test_refresh_is_repeatable_and_counts_match(spark, small_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     raw = read_raw_tables(spark, small_dir)
