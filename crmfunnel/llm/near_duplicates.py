@@ -5,10 +5,14 @@ shingle), held as sorted 64-bit hashes.  Two documents link when at least 75 %
 of the shingles that either has are in both.
 
 Equal sets are joined first and go on as one.  Each set then publishes its 32
-smallest hashes.  Of two sets that link, each of these is shared with a chance
-of three quarters or more, so a set of which less than a quarter is shared by
-any other is done; the chance to lose a link there is below one in a billion.
-The rest meet in tiles, one for the smallest set behind each shared hash.
+smallest hashes, which are all that a short set has.  Two sets that link share
+many of them: three quarters of a short set's, and at least a quarter of a
+longer one's but for a chance below one in a billion.  So some shared hash is
+left when each set gives up so many of its most frequent ones, and sets meet in
+tiles only behind the rarer hashes that they keep.  Short texts that share a
+template, but less than three quarters, have enough words of their own and never
+meet.  With ``exact``, longer sets publish and keep a quarter of their hashes,
+of which two that link always share one.
 
 In a tile, sets are compared within neighbouring size bands only.  Every set
 has a bitmap of hashed bits; bits that one bitmap has and the other lacks bound
@@ -39,6 +43,8 @@ from crmfunnel.llm.storage import read_table, stored
 from crmfunnel.llm.words import hash_words, mix, row_slices, shingle_set, text_bytes
 
 KEYS = 32
+# Sets up to this size publish all their hashes, and so does every set that may link with them.
+SHORT = KEYS * 75 // 100
 SKETCH = "doc_id long, n_shingles long, mark1 long, mark2 long, keys array<long>"
 LINKS = "a long, b long"
 
@@ -55,7 +61,7 @@ def fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(s - (1 << 64) if s >> 63 else s for s in sums)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, exact: bool = False) -> DataFrame:
     """Each document's set size, fingerprint and smallest hashes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +69,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             for part in row_slices(batch, "text"):
                 sets = shingle_sets(part.column(1))
                 marks = [fingerprint(s) for s in sets]
-                keys = [s[:KEYS].view(np.int64) for s in sets]
+                keys = [s[: max(KEYS, len(s) // 4 + 1) if exact else KEYS].view(np.int64) for s in sets]
                 offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 columns = [
                     part.column(0),
@@ -144,24 +150,29 @@ def _compare(members: DataFrame, docs: DataFrame, keys: list[str]) -> DataFrame:
     return members.join(texts, "node").select(*keys, "node", "mark1", "known", "text").groupBy(*keys).applyInArrow(compare, LINKS)
 
 
-def near_duplicate_links(sets: DataFrame, docs: DataFrame, part_shingles: int = 2_000_000) -> DataFrame:
+def tile_members(sets: DataFrame, exact: bool = False) -> DataFrame:
+    """The tiles in which ``sets`` (node, mark1, n_shingles, keys) meet: a row per set and tile."""
+    columns = ["node", "mark1", "n_shingles", "published"]
+    postings = sets.withColumn("published", F.size("keys")).select(*columns, F.explode("keys").alias("key"))
+    counts = postings.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    by_rarity = F.sort_array(F.collect_list(F.struct("_n", "key")))
+    shared = postings.join(stored(counts, "shared-keys"), "key").groupBy(*columns).agg(by_rarity.alias("shared"))
+    # A link shares at least so many of the published hashes, so one of them is left without the most frequent ones.
+    longer = F.lit(1) if exact else F.floor(F.col("published") / 4)
+    common = F.when(F.col("n_shingles") <= SHORT, F.ceil(F.col("n_shingles") * 75 / 100)).otherwise(longer)
+    given_up = F.greatest(common, F.lit(1)) - 1
+    kept = F.slice("shared", 1, F.greatest(F.size("shared") - given_up, F.lit(0)).cast("int"))
+    rare = stored(shared.select("node", "mark1", "n_shingles", F.explode(kept["key"]).alias("key")), "rare-keys")
+    tiles = rare.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("node").alias("tile")).filter(F.col("_n") > 1)
+    return rare.join(tiles.drop("_n"), "key").select("node", "mark1", "n_shingles", "tile").distinct()
+
+
+def near_duplicate_links(sets: DataFrame, docs: DataFrame, part_shingles: int = 2_000_000, exact: bool = False) -> DataFrame:
     """Links that connect all near-duplicate ``sets`` (node, n_shingles, mark1, keys).
 
     A part of a tile holds about ``part_shingles`` shingles.
     """
-    postings = sets.select("node", "mark1", "n_shingles", F.explode("keys").alias("key"))
-    shared = stored(
-        postings.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("node").alias("tile")).filter(F.col("_n") > 1).drop("_n"),
-        "shared-keys",
-    )
-    members = stored(
-        postings.join(shared, "key")
-        .groupBy("node", "mark1", "n_shingles")
-        .agg(F.count(F.lit(1)).alias("_shared"), F.collect_set("tile").alias("tiles"))
-        .filter(F.col("_shared") >= F.greatest(F.lit(1), F.floor(F.least(F.col("n_shingles"), F.lit(KEYS)) / 4)))
-        .select("node", "mark1", "n_shingles", F.explode("tiles").alias("tile")),
-        "tile-members",
-    )
+    members = stored(tile_members(sets, exact), "tile-members")
     tiles = members.groupBy("tile").agg(F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("_size"), F.min(F.struct("node", "mark1")).alias("first"))
     tiles = stored(tiles.filter(F.col("_n") > 1).select("tile", "first", F.ceil(F.col("_size") / part_shingles).alias("parts")), "tiles")
     placed = members.join(tiles, "tile").withColumn("part", F.pmod(F.xxhash64("node", "mark1"), F.col("parts")))
@@ -188,13 +199,13 @@ def near_duplicate_links(sets: DataFrame, docs: DataFrame, part_shingles: int =
     return links.union(stored(_compare(met, docs, ["tile", "part", "block"]), "links"))
 
 
-def near_duplicate_groups(docs: DataFrame, part_shingles: int = 2_000_000) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, part_shingles: int = 2_000_000, exact: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id among a document's near duplicates."""
-    sketched = stored(sketches(docs), "sketches")
+    sketched = stored(sketches(docs, exact), "sketches")
     mark = ["n_shingles", "mark1", "mark2"]
     classes = sketched.filter("n_shingles > 0").groupBy(mark).agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
     classes = stored(classes.filter("node is not null"), "classes")
-    linked = components(near_duplicate_links(classes, docs, part_shingles))
+    linked = components(near_duplicate_links(classes, docs, part_shingles, exact))
     named = classes.join(linked, "node", "left").select(*mark, F.coalesce("component", "node").alias("component_id"))
     return (
         sketched.drop("keys")

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from crmfunnel.llm.components import components
-from crmfunnel.llm.near_duplicates import near_duplicate_groups
+from crmfunnel.llm.near_duplicates import near_duplicate_groups, sketches, tile_members
 from tests.llm.samples import no_documents, odd_documents
 
 
@@ -29,8 +29,8 @@ def _groups(texts):
     return {k: (len(sets[k]), label[k]) for k in texts}
 
 
-@pytest.mark.parametrize("part_shingles", [2_000_000, 1_500])
-def test_groups_equal_all_pairs(spark, part_shingles):
+@pytest.mark.parametrize("part_shingles, exact", [(2_000_000, False), (1_500, False), (2_000_000, True)])
+def test_groups_equal_all_pairs(spark, part_shingles, exact):
     # Made-up texts: chains and stars of edited copies of a few bases that share one passage.
     rng = random.Random(part_shingles)
     words = [f"w{k}" for k in range(400)]
@@ -47,10 +47,21 @@ def test_groups_equal_all_pairs(spark, part_shingles):
             if not base % 2:
                 texts[len(texts)] = " ".join(edited)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, part_shingles).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, part_shingles, exact).collect()}
     assert found == _groups(texts)
 
 
+def test_short_texts_of_one_template_do_not_meet(spark):
+    # Made-up notices: 14 of their 20 shingles are the same, some notices are repeated with one more word.
+    template = " ".join(f"word{k}" for k in range(18))
+    texts = {k: f"{template} order {k} of {k * 7} left today {k}" for k in range(600)}
+    texts |= {600 + k: texts[k] + " again" for k in range(0, 60, 3)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sets = sketches(docs).withColumnRenamed("doc_id", "node")
+    assert 40 <= tile_members(sets).count() <= 40 * 7
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == _groups(texts)
+
+
 def test_odd_rows(spark):
     rows = near_duplicate_groups(odd_documents(spark)).collect()
     assert len(rows) == 13
