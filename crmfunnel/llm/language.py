@@ -14,6 +14,7 @@ that sorts first.  Other columns are neither read nor changed.
 
 from __future__ import annotations
 
+import sys
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -41,8 +42,8 @@ class Profiles(NamedTuple):
 @cache
 def _symbols() -> np.ndarray:
     """Symbol of each code point: 0 for what is no letter, 1 to 26 for a to z, the rest for other letters."""
-    table = np.zeros(0x110000, dtype=np.uint8)
-    for code in range(0x30000):
+    table = np.zeros(sys.maxunicode + 1, dtype=np.uint8)
+    for code in range(len(table)):
         if (letter := chr(code)).isalpha():
             low = ord(letter.lower()[0])
             table[code] = low - 96 if 97 <= low <= 122 else 27 + low * 2654435761 % 2**32 * (SYMBOLS - 27) // 2**32

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crmfunnel.llm import personal_data as P
 from crmfunnel.llm.decontamination import benchmark_matches, tile
-from crmfunnel.llm.language import language_of, predicted_languages, train_profiles
+from crmfunnel.llm.language import text_vectors, language_of, predicted_languages, train_profiles
 from crmfunnel.llm.quality import quality_of, scored_quality, train_quality
 from tests.llm.samples import no_documents, odd_documents
 
@@ -31,6 +31,11 @@ def test_language_of_odd_rows(spark):
     assert {r.l.lang_pred for r in docs.select(untrained.alias("l")).collect()} == {"und"}
 
 
+def test_letters_of_every_plane_count():
+    vectors = text_vectors(["\U00030000\U00030001", "\U0001f600 1 \u0660", None, "\u4e00", "\U0001d400"])
+    assert (vectors != 0).any(axis=1).tolist() == [True, False, False, True, True]
+
+
 def test_quality_of_held_out_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     rows = scored_quality(spark, mid_dir).join(labels, "doc_id").filter("held_out AND quality IS NOT NULL").collect()
