@@ -43,8 +43,6 @@ def _staged(spark: SparkSession, source_dir: str) -> StagedTables:
 
 
 def _store_model(spark: SparkSession, staged: Staged, model: str) -> DataFrame:
-    # A single-model job overwrites in place; the full refresh is the job that
-    # keeps every previous table until its replacement is complete.
     store = TableStore(spark)
     store.write(staged.quarantine, "staging", f"{model}_quarantine")
     return store.write(staged.rows, "staging", model)
