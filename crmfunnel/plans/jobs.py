@@ -19,6 +19,7 @@ from crmfunnel.operators import call_patterns as CP
 from crmfunnel.operators import call_windows as CW
 from crmfunnel.operators import called_leads as CL
 from crmfunnel.operators import checks as C
+from crmfunnel.operators import erasure as E
 from crmfunnel.operators import identity as ID
 from crmfunnel.operators import models as ML
 from crmfunnel.operators import load_changes as LC
@@ -26,6 +27,7 @@ from crmfunnel.operators import marts as M
 from crmfunnel.operators import outcomes as O
 from crmfunnel.operators import pseudonyms as P
 from crmfunnel.operators import reconciliation as RC
+from crmfunnel.operators import repairs as RP
 from crmfunnel.operators import staging as S
 from crmfunnel.operators.staging import Staged, StagedTables, stage_all
 from crmfunnel.plans import refresh as R
@@ -95,6 +97,36 @@ def pseudonymise_exports(spark: SparkSession, source_dir: str, secret: bytes | N
     return {name: store.write(df, "pseudonymised", name) for name, df in masked.as_dict().items()}["leads"]
 
 
+def erase_lead_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store new versions of all tables that name a lead, as erased.<name>, without the leads in demandes_effacement.
+
+    All five are complete before the first is published.  The exports and
+    older versions still hold the data until storage retention removes them.
+    Returns what was removed or unlinked per requested lead.
+    """
+    store = TableStore(spark)
+    requested = store.write(E.requested_leads(read_raw_table(spark, source_dir, "demandes_effacement")), "erased", "requests")
+    tables = {table: read_raw_table(spark, source_dir, table) for table in (*E.REMOVED, *E.UNLINKED)}
+    saved = {table: store.save(E.without_leads(rows, table, requested), "erased", table) for table, rows in tables.items()}
+    for table, location in saved.items():
+        store.publish(location, "erased", table)
+    return E.erasure_report(tables, requested)
+
+
+def repair_quarantined_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all four tables with repaired cells, where another notation alone kept a row out.
+
+    Replaces the staging tables and their quarantines; returns the repaired cells.
+    """
+    raw = _raw(spark, source_dir)
+    mended = RP.repaired_tables(raw)
+    reps = _store_model(spark, S.stage_reps(mended.commerciaux), "commerciaux")
+    leads = _store_model(spark, S.stage_leads(mended.leads, reps), "leads")
+    _store_model(spark, S.stage_calls(mended.appels, leads, reps), "appels")
+    _store_model(spark, S.stage_contracts(mended.contrats, mended.appels, leads, reps), "contrats")
+    return RP.repaired_cells(raw)
+
+
 # ---------------------------------------------------------------- marts
 
 

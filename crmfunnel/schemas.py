@@ -42,11 +42,12 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
         "statut",
     ),
     "leads_historique": ("modif_id", "lead_id", "date_modif", "source", "commercial_assigne_id"),
+    "demandes_effacement": ("demande_id", "lead_id", "date_demande"),
 }
 # An earlier load of the contracts has the same layout.
 RAW_COLUMNS["contrats_precedents"] = RAW_COLUMNS["contrats"]
 
-# The tables that staging reads; dated changes and earlier loads have jobs of their own.
+# The tables that staging reads; dated changes, earlier loads and erasure requests have jobs of their own.
 RAW_TABLES: tuple[str, ...] = ("commerciaux", "leads", "appels", "contrats")
 
 # The column holding each raw table's own record id.

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW = ("commerciaux", "leads", "appels", "contrats", "leads_historique", "contrats_precedents")
+RAW = ("commerciaux", "leads", "appels", "contrats", "leads_historique", "contrats_precedents", "demandes_effacement")
 
 
 def duck(directory: str) -> duckdb.DuckDBPyConnection:

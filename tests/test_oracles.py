@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crmfunnel.operators import analytics, audits, call_patterns, call_windows, checks, load_changes, marts, outcomes, reconciliation, staging
+from crmfunnel.operators import analytics, audits, call_patterns, call_windows, checks, erasure, load_changes, marts, outcomes, reconciliation, repairs, staging
 from crmfunnel.plans import jobs
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -22,7 +22,7 @@ CASES = {
 }
 def _extra_cases():
     found = {}
-    for module in (audits, call_patterns, call_windows, checks, analytics, load_changes, outcomes, reconciliation):
+    for module in (audits, call_patterns, call_windows, checks, analytics, erasure, load_changes, outcomes, reconciliation, repairs):
         for attr in dir(module):
             if attr.endswith("_SQL"):
                 name = attr[: -len("_SQL")].lower()
