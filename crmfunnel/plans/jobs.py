@@ -83,7 +83,14 @@ def contract_staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """What became of every raw row in staging, one row per raw table."""
-    return RC.staging_reconciliation(_raw(spark, source_dir), _staged(spark, source_dir))
+    raw, store = _raw(spark, source_dir), TableStore(spark)
+    reps, leads = S.stage_reps(raw.commerciaux), S.stage_leads(raw.leads, S.stage_reps(raw.commerciaux).rows)
+    # Calls and contracts only look up ids, so these are what is worth computing once.
+    rep_ids, lead_ids = store.materialize(reps.rows.select("commercial_id")), store.materialize(leads.rows.select("lead_id"))
+    calls = S.stage_calls(raw.appels, lead_ids, rep_ids)
+    contracts = S.stage_contracts(raw.contrats, raw.appels, lead_ids, rep_ids)
+    known = StagedTables(Staged(rep_ids, reps.quarantine), Staged(lead_ids, leads.quarantine), calls, contracts)
+    return RC.staging_reconciliation(raw, known)
 
 
 def pseudonymise_exports(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:

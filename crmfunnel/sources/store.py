@@ -1,8 +1,9 @@
 """A table store: Parquet directories under one root, registered in the session catalog.
 
 Layers (``raw``, ``staging``, ``marts``, ``audits`` ...) are catalog databases
-and the versions of a table live in ``<root>/<layer>/<name>``.  Tables are
-external, so their files outlive a session.
+and the versions of a table live in ``<root>/<layer>/<name>``.  The catalog
+holds a view of the current version.  Replacing a view is one step, whatever
+its columns, so there is no moment without the table.
 """
 
 from __future__ import annotations
@@ -68,20 +69,14 @@ class TableStore:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current version of ``layer.name``."""
-        details = self.spark.sql(f"DESCRIBE FORMATTED {_quote(layer)}.{_quote(name)}")
-        return self.spark.read.parquet(details.filter("col_name = 'Location'").first()["data_type"])
+        return self.spark.table(f"{_quote(layer)}.{_quote(name)}")
 
     def _register(self, layer: str, name: str, location: str) -> None:
         table = f"{_quote(layer)}.{_quote(name)}"
-        place = location.replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
-        if self.spark.catalog.tableExists(table):
-            if self.spark.table(table).schema == self.spark.read.parquet(location).schema:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
-                self.spark.catalog.refreshTable(table)
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{place}'")
+        if self.spark.catalog.tableExists(table) and self.spark.catalog.getTable(table).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {table}")  # an external table of an older catalog; its files stay
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.{_quote(location)}")
 
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Name a query for the rest of the session without storing it."""

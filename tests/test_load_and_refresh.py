@@ -122,3 +122,14 @@ def test_quality_report_has_every_declared_check(spark, small_dir):
         assert (r.status == "pass") == (r.failures == 0)
     assert by_layer == {"raw": 37, "staging": 37, "marts": 12}
     assert sum(r.severity == "warn" for r in report) == 37
+
+
+def test_a_table_is_replaced_whatever_its_columns(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = store.write(spark.range(3), "layouts", "t")
+    seen = store.read("layouts", "t")
+    store.write(spark.range(2).selectExpr("id", "'x' AS more"), "layouts", "t")
+    assert store.read("layouts", "t").columns == ["id", "more"]
+    assert (first.count(), seen.count(), store.read("layouts", "t").count()) == (3, 3, 2)
+    spark.sql("CREATE TABLE layouts.old USING parquet AS SELECT 1 AS a")
+    assert store.write(spark.range(4), "layouts", "old").count() == store.read("layouts", "old").count() == 4
