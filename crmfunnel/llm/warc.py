@@ -8,7 +8,8 @@ become ``revisit`` records that name it.
 
 The archives are plain WARC/1.1 text, compressed with gzip a file at a time,
 written by Spark's text writer: a record ends in two line breaks, which is the
-writer's line separator.
+writer's line separator.  They are read back the same way, as a stream, so
+an archive may be of any size and a task holds one record of it at a time.
 
 A null payload is empty.  A null id never keeps a payload that a page with an
 id shares.  Rows that repeat the largest id all keep the payload.  Other
@@ -17,7 +18,6 @@ columns are ignored; an empty table gives an empty archive.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import re
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from crmfunnel.llm.storage import fresh_folder, read_table, stored
 
 SALTS = 16
+RECORD_END = "\r\n\r\n"
 RECORDS = (
     "page_id long, url string, record_type string, payload_bytes long, "
     "payload_digest string, refers_to long, payload binary"
@@ -113,13 +114,35 @@ def write_archives(
     )
     (
         resolved.select(F.concat(head, block).alias("value"))
-        .write.option("lineSep", "\r\n\r\n")
+        .write.option("lineSep", RECORD_END)
         .option("compression", "gzip")
         .option("maxRecordsPerFile", records_per_file)
         .text(path)
     )
 
 
+class _Joined(io.RawIOBase):
+    """The bytes of archives that Spark's text reader has split at each record end."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.parts = (part for batch in batches for line in batch.column(0) for part in (line.as_buffer(), RECORD_END.encode()))
+        self.rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not self.rest:
+            part = next(self.parts, None)
+            if part is None:
+                return 0
+            self.rest = memoryview(part).cast("B") if len(part) else memoryview(b"")
+        size = min(len(target), len(self.rest))
+        target[:size] = self.rest[:size]
+        self.rest = self.rest[size:]
+        return size
+
+
 def _records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and content of each record of an archive."""
     while version := archive.readline():
@@ -141,28 +164,27 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
         return int(number) if number else None
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
+        rows, held = [], 0
+        for fields, block in _records(io.BufferedReader(_Joined(batches), 1 << 20)):
+            head, _, payload = block.partition(b"\r\n\r\n")
+            digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
+            if kind == "response" and b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+                raise ValueError(f"record {fields['WARC-Record-ID']} has a damaged payload")
+            length = int(re.search(rb"Content-Length: (\d+)", head)[1])
+            page, original = page_of(fields["WARC-Record-ID"]), page_of(fields.get("WARC-Refers-To"))
+            kept = payload if payloads and kind == "response" else None
+            rows.append((page, fields["WARC-Target-URI"] or None, kind, length, digest, original, kept))
+            held += len(kept or b"")
+            if held > 8 << 20 or len(rows) == 10_000:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), schema=schema)
                 rows, held = [], 0
-                for fields, block in _records(gzip.open(io.BytesIO(content.as_buffer()))):
-                    head, _, payload = block.partition(b"\r\n\r\n")
-                    digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
-                    if kind == "response" and b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                        raise ValueError(f"record {fields['WARC-Record-ID']} has a damaged payload")
-                    length = int(re.search(rb"Content-Length: (\d+)", head)[1])
-                    page, original = page_of(fields["WARC-Record-ID"]), page_of(fields.get("WARC-Refers-To"))
-                    kept = payload if payloads and kind == "response" else None
-                    rows.append((page, fields["WARC-Target-URI"] or None, kind, length, digest, original, kept))
-                    held += len(kept or b"")
-                    if held > 8 << 20:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), schema=schema)
-                        rows, held = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), schema=schema)
+        if rows:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), schema=schema)
 
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
     schema = pa.schema(list(zip([f.split()[0] for f in RECORDS.split(", ")], types)))
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORDS)
+    lines = spark.read.option("lineSep", RECORD_END).text(path)
+    return lines.select(F.col("value").cast("binary")).mapInArrow(parse, RECORDS)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_placing_balances_cost():
 
 
 def test_any_boundary_can_be_selected():
-    for values in (np.array([1]), np.array([3, 3, 3, 900_000]), np.cumsum(np.random.default_rng(2).integers(0, 5_000, 700))):
+    for values in (np.array([1]), np.array([0, 1 << 63, (1 << 64) - 1], np.uint64), np.array([3, 3, 3, 900_000]), np.cumsum(np.random.default_rng(2).integers(0, 5_000, 700))):
         code = EliasFano.encode(values)
         assert code.values().tolist() == values.tolist()
         assert [code.select(k) for k in range(len(values))] == values.tolist()
@@ -89,6 +89,14 @@ def test_token_store_round_trip(spark, tokenizer):
     assert [r.start for r in found] == np.cumsum([0, *[r.n_tokens for r in found]])[:-1].tolist()
     order = [-1 if r.doc_id is None else r.doc_id for r in found]
     assert order == sorted(order)
+    for wanted in ([9, 4, 1, 77, -(1 << 63)], []):
+        some = read_token_store(spark, path, wanted).collect()
+        assert sorted(map(tuple, some)) == sorted(tuple(r) for r in found if r.doc_id in wanted)
+    far = spark.createDataFrame([(-(1 << 63), "a"), ((1 << 63) - 1, "b"), (0, "c")], "doc_id long, text string")
+    apart = fresh_folder(spark, "test-tokens")
+    write_token_store(far.coalesce(1), apart, tokenizer_path())
+    assert {r.doc_id for r in read_token_store(spark, apart).collect()} == {-(1 << 63), 0, (1 << 63) - 1}
+    assert [r.doc_id for r in read_token_store(spark, apart, [(1 << 63) - 1]).collect()] == [(1 << 63) - 1]
     empty = fresh_folder(spark, "test-tokens")
     write_token_store(no_documents(spark), empty, tokenizer_path())
     assert read_token_store(spark, empty).count() == 0

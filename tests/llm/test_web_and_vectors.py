@@ -70,6 +70,17 @@ def test_archives_round_trip(spark):
     assert read_archives(spark, empty).count() == 0
 
 
+def test_long_pages_fill_one_archive(spark):
+    # Made-up pages of about 1 MB, full of the bytes that separate records.
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "concat(id, repeat('\r\n\r\r\n\r\n\n<p>', 100000)) AS html")
+    path = fresh_folder(spark, "test-archives")
+    write_archives(pages.coalesce(1), path)
+    found = read_archives(spark, path)
+    assert len(spark.read.text(path).inputFiles()) == 1
+    sizes = found.select("page_id", F.length("payload").alias("n")).collect()
+    assert {(r.page_id, r.n) for r in sizes} == {(k, 1_100_000 + len(str(k))) for k in range(300)}
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     points = np.round(rng.normal(size=(3_000, 12)), 1).astype(np.float32)
