@@ -2,7 +2,7 @@
 
 Layers (``raw``, ``staging``, ``marts``, ``audits`` ...) are catalog databases
 and the versions of a table live in ``<root>/<layer>/<name>``.  The catalog
-holds a view of the current version.  Replacing a view is one step, whatever
+holds a view of the current version.  Altering a view is one step, whatever
 its columns, so there is no moment without the table.
 """
 
@@ -74,9 +74,12 @@ class TableStore:
     def _register(self, layer: str, name: str, location: str) -> None:
         table = f"{_quote(layer)}.{_quote(name)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
-        if self.spark.catalog.tableExists(table) and self.spark.catalog.getTable(table).tableType != "VIEW":
+        known = self.spark.catalog.tableExists(table)
+        if known and self.spark.catalog.getTable(table).tableType != "VIEW":
             self.spark.sql(f"DROP TABLE {table}")  # an external table of an older catalog; its files stay
-        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.{_quote(location)}")
+            known = False
+        change = "ALTER" if known else "CREATE"
+        self.spark.sql(f"{change} VIEW {table} AS SELECT * FROM parquet.{_quote(location)}")
 
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Name a query for the rest of the session without storing it."""
