@@ -123,10 +123,12 @@ def erase_lead_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def repair_quarantined_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage all four tables with repaired cells, where another notation alone kept a row out.
 
-    Replaces the staging tables and their quarantines; returns the repaired cells.
+    The repaired raw tables are stored as repaired.<name>, so that staging
+    need not judge the cells again.  Replaces the staging tables and their
+    quarantines; returns the repaired cells.
     """
-    raw = _raw(spark, source_dir)
-    mended = RP.repaired_tables(raw)
+    raw, store = _raw(spark, source_dir), TableStore(spark)
+    mended = RawTables(**{name: store.write(df, "repaired", name) for name, df in RP.repaired_tables(raw).as_dict().items()})
     reps = _store_model(spark, S.stage_reps(mended.commerciaux), "commerciaux")
     leads = _store_model(spark, S.stage_leads(mended.leads, reps), "leads")
     _store_model(spark, S.stage_calls(mended.appels, leads, reps), "appels")
