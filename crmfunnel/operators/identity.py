@@ -1,12 +1,12 @@
 """Lead identity clusters: leads that share a phone or an email, linked transitively.
 
-The graph is kept bipartite (lead to contact value), never as pairs of
-leads, so a value held by n leads costs n edges, not n squared.  Components
-are found by min-label propagation: each value takes the smallest label of
-its leads, each lead the smallest label of its values, and labels then jump
-to their own label's label.  Every round is a pair of joins and
-aggregations, its result is checkpointed to cut the lineage, and the loop
-stops when no label changes (one scalar count reaches the driver per round).
+Leads that share a value are each linked with the smallest of them, so a value
+held by n leads costs n links, not n squared.  Leads that share nothing are
+their own cluster and take no part in the search.  Components are found by
+min-label propagation: each lead takes the smallest label of its neighbours,
+and labels then jump to their own label's label.  Every round's result is
+checkpointed to cut the lineage, and the loop stops when no label changes (one
+scalar count reaches the driver per round).
 """
 
 from __future__ import annotations
@@ -23,58 +23,57 @@ from crmfunnel.sources.store import TableStore
 MAX_LEADS_PER_VALUE = 100
 
 
-def contact_edges(leads: DataFrame, max_leads_per_value: int = MAX_LEADS_PER_VALUE) -> DataFrame:
-    """Distinct (lead_id, kind, value) edges from staged leads.
+def contact_links(leads: DataFrame, max_leads_per_value: int = MAX_LEADS_PER_VALUE) -> DataFrame:
+    """Pairs (lead_id, other) that link every lead with the smallest lead id that shares its phone or email.
 
     Values are compared after stripping surrounding white space, emails also
     in lower case; NULL and empty values, and values held by more than
-    ``max_leads_per_value`` distinct leads, give no edge.
+    ``max_leads_per_value`` distinct leads, link nothing.  Most values belong
+    to one lead, so these are left out before rows are brought together.
     """
     phone = stripped("telephone")
     email = F.lower(stripped("email"))
-    edges = (
-        leads.select(
-            "lead_id",
-            F.inline(
-                F.array(
-                    F.struct(F.lit("phone").alias("kind"), phone.alias("value")),
-                    F.struct(F.lit("email").alias("kind"), email.alias("value")),
-                )
-            ),
-        )
-        .filter(F.col("value").isNotNull() & (F.col("value") != ""))
-        .distinct()
-    )
+    held = leads.select(
+        "lead_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("phone").alias("kind"), phone.alias("value")),
+                F.struct(F.lit("email").alias("kind"), email.alias("value")),
+            )
+        ),
+    ).filter(F.col("lead_id").isNotNull() & F.col("value").isNotNull() & (F.col("value") != ""))
+    ends = held.groupBy("kind", "value").agg(F.min("lead_id").alias("other"), F.max("lead_id").alias("_last"))
+    shared = ends.filter(F.col("other") < F.col("_last")).drop("_last")
+    edges = held.join(shared, ["kind", "value"]).distinct()
     sizes = edges.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
     linking = sizes.filter(F.col("_n") <= max_leads_per_value).drop("_n")
-    return edges.join(linking, ["kind", "value"], "left_semi")
+    return edges.join(linking, ["kind", "value"], "left_semi").filter("lead_id != other").select("lead_id", "other").distinct()
 
 
 def lead_identity_clusters(leads: DataFrame) -> DataFrame:
     """One row per distinct staged lead id: ``cluster_id`` (smallest lead id of its cluster), ``cluster_size``."""
-    spark = leads.sparkSession
-    store = TableStore(spark)
-    edges = store.materialize(contact_edges(leads))
-    labels = store.materialize(leads.select("lead_id").distinct().withColumn("label", F.col("lead_id")))
+    store = TableStore(leads.sparkSession)
+    links = contact_links(leads)
+    links = store.materialize(links.union(links.select("other", "lead_id")))
+    labels = store.materialize(links.select("lead_id").distinct().withColumn("label", F.col("lead_id")))
     changed = 1
     while changed:
-        value_labels = edges.join(labels, "lead_id").groupBy("kind", "value").agg(F.min("label").alias("vlabel"))
-        offered = edges.join(value_labels, ["kind", "value"]).groupBy("lead_id").agg(F.min("vlabel").alias("offer"))
-        stepped = labels.join(offered, "lead_id", "left").select(
-            "lead_id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        neighbours = labels.select(F.col("lead_id").alias("other"), F.col("label").alias("offer"))
+        offered = links.join(neighbours, "other").groupBy("lead_id").agg(F.min("offer").alias("offer"))
+        stepped = labels.join(offered, "lead_id").select(
+            "lead_id", F.least("label", "offer").alias("label"), F.col("label").alias("old")
         )
         parents = stepped.select(F.col("lead_id").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(parents, "label", "left").select(
-            "lead_id", F.least("label", F.coalesce("jump", "label")).alias("label")
-        )
-        jumped = store.materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "lead_id").filter(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = jumped
+        jumped = store.materialize(stepped.join(parents, "label").select("lead_id", F.least("label", "jump").alias("label"), "old"))
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        labels = jumped.drop("old")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "lead_id", F.col("label").alias("cluster_id"), "cluster_size"
+    linked = labels.join(sizes, "label")
+    alone = leads.filter(F.col("lead_id").isNotNull()).select("lead_id").distinct()
+    return alone.join(linked, "lead_id", "left").select(
+        "lead_id",
+        F.coalesce("label", "lead_id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).cast("long").alias("cluster_size"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crmfunnel.operators.identity import MAX_LEADS_PER_VALUE, lead_identity_clusters
+from crmfunnel.operators.identity import MAX_LEADS_PER_VALUE, contact_links, lead_identity_clusters
 from crmfunnel.operators.staging import stage_all
 from crmfunnel.sources.raw import read_raw_tables
 
@@ -44,6 +44,16 @@ def test_chain_links_transitively(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
 
 
+def test_only_shared_values_link(spark):
+    # Made-up leads: 1, 2 and 3 share a phone; nobody shares an email; 4 is alone; the last has no id.
+    rows = [(2, "331", "b@a.test"), (3, "331", "c@a.test"), (1, " 331", "a@a.test"), (4, "334", "d@a.test"), (None, "334", "")]
+    df = spark.createDataFrame(rows, "lead_id long, telephone string, email string")
+    assert sorted(tuple(r) for r in contact_links(df).collect()) == [(2, 1), (3, 1)]
+    assert contact_links(df, max_leads_per_value=2).isEmpty()
+    clusters = {tuple(r) for r in lead_identity_clusters(df).collect()}
+    assert clusters == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)}
+
+
 def test_matches_union_find_on_test_tables(spark, small_dir):
     raw = read_raw_tables(spark, small_dir)
     leads = stage_all(raw.commerciaux, raw.leads, raw.appels, raw.contrats).leads.rows
