@@ -8,6 +8,7 @@ lineage and keeps the marts from recomputing staging.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -122,14 +123,22 @@ def audit_frames(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
+# Audits that run at once, so that the last tasks of one do not leave the cluster idle.
+AUDITS_AT_ONCE = 4
+
+
 def audit_refresh(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
     """Run the eight audits and replace one stored table per audit, named like it.
 
     Out: ``audit, row_count`` (row counts of the stored tables).
     """
-    counts = []
-    for name, df in audit_frames(raw).items():
-        counts.append((name, store.write(df, "audits", name).count()))
+
+    def stored(audit: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = audit
+        return name, store.write(df, "audits", name).count()
+
+    with ThreadPoolExecutor(AUDITS_AT_ONCE) as pool:
+        counts = list(pool.map(stored, audit_frames(raw).items()))
     return spark.createDataFrame(counts, "audit string, row_count bigint").select(
         "audit", F.col("row_count").cast("bigint")
     )
