@@ -23,7 +23,6 @@ from crmfunnel.functions import sql_text as _sql
 from crmfunnel.functions.parsing import is_blank, parse_timestamp
 from crmfunnel.operators import audits as A
 from crmfunnel.operators.marts import is_connected
-from crmfunnel.operators.sequences import order_key
 from crmfunnel.operators.staging import stage_calls, stage_leads, stage_reps
 from crmfunnel.schemas import RAW_COLUMNS, raw_schema
 from crmfunnel.sources.store import TableStore
@@ -236,6 +235,28 @@ NO_DAY = 2**31 - 1
 PERIOD_DAYS = 30
 
 
+def touched_blocks(calls: DataFrame, batch_id: int) -> DataFrame:
+    """Of the blocks that batch ``batch_id``, the newest, has calls of: the first call and the regressions inside.
+
+    Calls carry the values of their preceding call in the block as
+    ``_prev_<value>`` and the block's last call as ``_last``.  All of it comes
+    from one shuffle and sort of the calls.
+    """
+    within = Window.partitionBy(*CALL_BLOCK).orderBy(*[F.asc_nulls_last(c) for c in A.CAMPAIGN_ORDER])
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    previous = {f"_prev_{c}": F.lag(c).over(within) for c in A.CAMPAIGN_VALUES}
+    placed = calls.withColumns(
+        {
+            **previous,
+            "_newest": F.max(BATCH).over(whole),
+            "_begins": F.row_number().over(within) == 1,
+            "_last": F.last(F.struct(*A.CAMPAIGN_VALUES)).over(whole),
+        }
+    )
+    kept = placed.filter((F.col("_newest") == batch_id) & (F.col("_begins") | (F.col("campagne_id") < F.col("_prev_campagne_id"))))
+    return kept.select(*CALL_BLOCK, "lead_id", *A.CAMPAIGN_VALUES, *previous, "_begins", "_last")
+
+
 def start_campaign_regressions(calls: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Maintain the campaign-regression set as calls arrive, placing late calls by call time.
 
@@ -262,15 +283,11 @@ def start_campaign_regressions(calls: DataFrame, output: str, checkpoint: str, t
             .parquet(f"{output}/calls/{BATCH}=*")
             .filter((F.col(BATCH) <= batch_id) & F.col("period").isin(periods))
         )
-        touched = stored.join(arrived.select(CALL_BLOCK).distinct(), CALL_BLOCK, "left_semi").persist()
-        within = Window.partitionBy(*CALL_BLOCK).orderBy(*[F.asc_nulls_last(c) for c in A.CAMPAIGN_ORDER])
-        previous = {f"_prev_{c}": F.lag(c).over(within) for c in A.CAMPAIGN_VALUES}
-        keyed = touched.withColumns(previous).filter(F.col("campagne_id") < F.col("_prev_campagne_id"))
-        keyed.select(*CALL_BLOCK, "lead_id", *A.CAMPAIGN_VALUES, *previous).write.mode("overwrite").parquet(
-            f"{output}/regressions/{BATCH}={batch_id}"
-        )
-        call, order = F.struct(*A.CAMPAIGN_VALUES), order_key(A.CAMPAIGN_ORDER)
-        ends = touched.groupBy(*CALL_BLOCK).agg(F.min_by(call, order).alias("first"), F.max_by(call, order).alias("last"))
+        touched = touched_blocks(stored, batch_id).persist()
+        regressed = F.col("campagne_id") < F.col("_prev_campagne_id")
+        touched.filter(regressed).drop("_begins", "_last").write.mode("overwrite").parquet(f"{output}/regressions/{BATCH}={batch_id}")
+        first = F.struct(*A.CAMPAIGN_VALUES).alias("first")
+        ends = touched.filter("_begins").select(*CALL_BLOCK, first, F.col("_last").alias("last"))
         ends.write.mode("overwrite").parquet(f"{output}/blocks/{BATCH}={batch_id}")
         touched.unpersist()
 
@@ -288,12 +305,13 @@ def campaign_regressions(spark: SparkSession, output: str) -> DataFrame:
         return reader.parquet(f"{output}/{name}/{BATCH}=*")
 
     blocks = versions("blocks", f"first struct<{values}>, last struct<{values}>")
-    newest = blocks.groupBy(*CALL_BLOCK).agg(F.max_by(F.struct("first", "last"), BATCH).alias("_ends"), F.max(BATCH).alias(BATCH))
+    latest = F.max(BATCH).over(Window.partitionBy(*CALL_BLOCK))
+    newest = blocks.withColumn("_latest", latest).filter(F.col(BATCH) == F.col("_latest")).drop("_latest")
     inside = versions("regressions", f"lead_id string, {values}, {previous}").join(newest.select(*CALL_BLOCK, BATCH), [*CALL_BLOCK, BATCH])
-    before = F.lag("_ends.last").over(Window.partitionBy(*A.LEAD_KEY).orderBy("_day"))
+    before = F.lag("last").over(Window.partitionBy(*A.LEAD_KEY).orderBy("_day"))
     between = newest.withColumn("_last", before).select(
         F.when(~F.col("_lead_null"), F.col("_lead_key")).alias("lead_id"),
-        "_ends.first.*",
+        "first.*",
         *[F.col(f"_last.{c}").alias(f"_prev_{c}") for c in A.CAMPAIGN_VALUES],
     )
     return A.regressions_among(inside.select(between.columns).union(between))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crmfunnel.plans import jobs
+from crmfunnel.streaming.calls import touched_blocks
 
 
 def _plan(df) -> str:
@@ -34,3 +35,13 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<lead_id:string,telephone:string,email:string>" in plan
     plan = _plan(jobs.rep_email_mismatches(spark, small_dir))
     assert "PushedFilters: [IsNotNull(commercial_email), Not(EqualTo(commercial_email,)), IsNotNull(commercial_id)]" in plan
+
+
+def test_a_batch_of_calls_is_shuffled_once(spark):
+    calls = spark.createDataFrame(
+        [], "_lead_null boolean, _lead_key string, _day int, lead_id string, date_appel timestamp_ntz, appel_id string, "
+        "_campagne_text string, campagne_id int, campagne_nom string, batch_id long"
+    )
+    # Rows of an RDD, as an empty table would be planned away.
+    plan = _plan(touched_blocks(spark.createDataFrame(calls.rdd, calls.schema), 1))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan, plan
