@@ -28,6 +28,22 @@ def _seconds(later: Column | str, earlier: Column | str) -> Column:
     return F.timestamp_diff("SECOND", earlier, later)
 
 
+def told_cells(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """The cells that calls were told in by a batch (``_new``) or before it (``_known``), once per call and cell.
+
+    ``_several`` marks the calls of the batch that have several cells by now.
+    New and known cells meet in one shuffle by call.
+    """
+    times = [F.lit(None).cast("timestamp_ntz").alias(c) for c in ("first", "last")]
+    both = new.select(*CALL, "first", "last", F.lit(True).alias("_new")).union(seen.select(*CALL, *times, F.lit(False)))
+    call = Window.partitionBy("commercial_id", "appel_id")
+    cell = Window.partitionBy(*CALL)
+    several = F.max("_new").over(call) & (F.min("_cell").over(call) < F.max("_cell").over(call))
+    marked = both.withColumn("_several", several).withColumns({"_known": ~F.min("_new").over(cell), "_told": F.max("_new").over(cell)})
+    # A known cell that the batch tells again is in its new row.
+    return marked.filter(F.col("_new") | ~F.col("_told")).drop("_told")
+
+
 class CallingSessions:
     """The session table under ``root``.
 
@@ -63,16 +79,14 @@ class CallingSessions:
 
         ids = new.agg(F.min("appel_id"), F.max("appel_id")).first()
         seen = self.calls.current(spark, before=batch_id).filter(F.col("appel_id").between(*(i or 0 for i in ids)))
-        known = seen.withColumn("_known", F.lit(1))
-        figures = new.join(known, CALL, "left").groupBy("commercial_id", "_cell")
-        fresh = F.count(F.when(F.col("_known").isNull(), 1)).alias("calls")
+        told = told_cells(new, seen).persist()
+        fresh = F.count(F.when(~F.col("_known"), 1)).alias("calls")
+        figures = told.filter("_new").groupBy("commercial_id", "_cell")
         self.cells.write_batch(figures.agg(F.min("first").alias("first"), F.max("last").alias("last"), fresh), batch_id)
 
         # A call id told with times in several cells may count too often in a session.
-        again = seen.join(new.select("commercial_id", "appel_id").distinct(), ["commercial_id", "appel_id"], "left_semi")
-        cells = again.union(new.select(*CALL)).groupBy("commercial_id", "appel_id").agg(F.collect_set("_cell").alias("_cells"))
-        several = cells.filter(F.size("_cells") > 1).select("commercial_id", "appel_id", F.explode("_cells").alias("_cell"))
-        self.repeats.write_batch(several, batch_id)
+        self.repeats.write_batch(told.filter("_several").select(*CALL), batch_id)
+        told.unpersist()
         self._sessions(batch_id).write.mode("overwrite").parquet(f"{self.root}/sessions/{BATCH}={batch_id}")
 
     def _sessions(self, batch_id: int) -> DataFrame:

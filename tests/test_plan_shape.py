@@ -6,6 +6,7 @@ import pytest
 
 from crmfunnel.plans import jobs
 from crmfunnel.streaming.calls import touched_blocks
+from crmfunnel.streaming.sessions import told_cells
 
 
 def _plan(df) -> str:
@@ -42,6 +43,9 @@ def test_a_batch_of_calls_is_shuffled_once(spark):
         [], "_lead_null boolean, _lead_key string, _day int, lead_id string, date_appel timestamp_ntz, appel_id string, "
         "_campagne_text string, campagne_id int, campagne_nom string, batch_id long"
     )
+    cells = spark.createDataFrame([], "commercial_id long, appel_id long, _cell long, first timestamp_ntz, last timestamp_ntz")
     # Rows of an RDD, as an empty table would be planned away.
-    plan = _plan(touched_blocks(spark.createDataFrame(calls.rdd, calls.schema), 1))
-    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan, plan
+    calls, cells = (spark.createDataFrame(df.rdd, df.schema) for df in (calls, cells))
+    for df in (touched_blocks(calls, 1), told_cells(cells, cells)):
+        plan = _plan(df)
+        assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan, plan
