@@ -72,11 +72,10 @@ def start_call_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Both writes read the batch, which costs less than caching its text would.
         staged = stage_calls(batch, lookups.leads, lookups.reps)
         staged.rows.write.mode("overwrite").parquet(f"{output}/rows/{BATCH}={batch_id}")
         staged.quarantine.write.mode("overwrite").parquet(f"{output}/quarantine/{BATCH}={batch_id}")
-        batch.unpersist()
 
     return _start(calls, checkpoint, trigger, handle)
 

@@ -77,6 +77,19 @@ def test_ingest_and_scorecard(spark, small_dir, tmp_path, batch):
     )
 
 
+def test_a_batch_caches_figures_not_calls(spark, small_dir, tmp_path, batch, monkeypatch):
+    raw, _ = batch
+    root = str(tmp_path)
+    lookups = SC.StaticLookups.build(spark, raw.commerciaux, raw.leads)
+    _land(_slices(spark, small_dir, "appels", 1), f"{root}/arrivals", 0)
+    frame = type(raw.appels)
+    persist, cached = frame.persist, []
+    monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    stream = SC.read_call_stream(spark, f"{root}/arrivals/*")
+    SC.start_call_ingest(stream, lookups, f"{root}/ingest", f"{root}/ck/ingest", ONCE).awaitTermination()
+    assert cached == []
+
+
 def test_alerts_and_regressions(spark, small_dir, tmp_path, batch):
     raw, _ = batch
     root = str(tmp_path)
