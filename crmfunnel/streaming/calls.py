@@ -98,23 +98,23 @@ def start_rep_scorecard(
 ) -> StreamingQuery:
     """Running per-rep call counts, connected calls, talk time and distinct leads.
 
-    Every micro-batch is staged and summed as a batch job, where a rep with
-    very many calls is pre-aggregated, and stores its sums and its distinct
-    (rep, lead) pairs.  Read the scorecard with :func:`rep_scorecard`.
+    Every micro-batch is staged and summed per (rep, lead) pair as a batch job,
+    and stores its distinct pairs and, added up from them, the sums per rep.
+    Read the scorecard with :func:`rep_scorecard`.
     """
     totals, pairs = _rep_tables(output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = stage_calls(batch, lookups.leads, lookups.reps).rows.filter(F.col("commercial_id").isNotNull())
-        staged = staged.persist()
-        sums = staged.groupBy("commercial_id").agg(
+        sums = staged.groupBy("commercial_id", "lead_id").agg(
             F.count(F.lit(1)).alias("total_appels"),
             F.count_if(is_connected()).alias("appels_connectes"),
             F.sum("duree_secondes").alias("duree_totale_secondes"),
         )
-        totals.write_batch(sums, batch_id)
-        pairs.write_batch(staged.filter(F.col("lead_id").isNotNull()).select("commercial_id", "lead_id").distinct(), batch_id)
-        staged.unpersist()
+        sums = sums.persist()
+        totals.write_batch(sums.groupBy("commercial_id").agg(*[F.sum(c).alias(c) for c in REP_TOTALS]), batch_id)
+        pairs.write_batch(sums.filter(F.col("lead_id").isNotNull()).select("commercial_id", "lead_id"), batch_id)
+        sums.unpersist()
 
     return _start(calls, checkpoint, trigger, handle)
 

@@ -88,6 +88,8 @@ def test_a_batch_caches_figures_not_calls(spark, small_dir, tmp_path, batch, mon
     stream = SC.read_call_stream(spark, f"{root}/arrivals/*")
     SC.start_call_ingest(stream, lookups, f"{root}/ingest", f"{root}/ck/ingest", ONCE).awaitTermination()
     assert cached == []
+    SC.start_rep_scorecard(stream, lookups, f"{root}/card", f"{root}/ck/card", ONCE).awaitTermination()
+    assert cached == [["commercial_id", "lead_id", *SC.REP_TOTALS]]
 
 
 def test_alerts_and_regressions(spark, small_dir, tmp_path, batch):
