@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from crmfunnel.functions.parsing import parse_long
 from crmfunnel.operators import audits as A
 from crmfunnel.operators import marts as M
 from crmfunnel.operators.staging import stage_all
@@ -14,6 +15,7 @@ from crmfunnel.schemas import RAW_COLUMNS, raw_schema
 from crmfunnel.sources.raw import read_raw_tables
 from crmfunnel.streaming import calls as SC
 from crmfunnel.streaming import incremental as INC
+from crmfunnel.streaming.changelog import latest_versions
 
 ONCE = {"availableNow": True}
 
@@ -161,6 +163,28 @@ def test_keyed_upsert_keeps_last_version(spark, small_dir, tmp_path):
     assert sorted(((r.appel_id, tuple(r)[1:]) for r in target.current(spark).collect()), key=str) == before
 
 
+def test_upsert_groups_only_keys_that_come_again(spark, tmp_path):
+    # Made-up calls: ids 0 to 99 once, then 7 and 8 again, and two rows without an id.
+    ids = [*map(str, range(100)), "7", " 8 ", "7", None, "x"]
+    names = RAW_COLUMNS["appels"]
+    rows = [(i, str(n), *[None] * (len(names) - 2), n) for n, i in enumerate(ids)]
+    calls = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names) + ", _row long")
+    calls.write.parquet(f"{tmp_path}/calls")
+    batch = spark.read.parquet(f"{tmp_path}/calls").select(
+        "*", F.lit(0).cast("timestamp").alias("_file_time"), F.lit("calls").alias("_file_name")
+    )
+    want = sorted({**{i: str(i) for i in range(100)}, 7: "102", 8: "101"}.items())
+
+    latest = INC.KeyedUpsert("appels", "appel_id", f"{tmp_path}/target").latest_in_batch(batch)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and plan.index("LeftAnti") < plan.index("Exchange hashpartitioning"), plan
+    assert sorted((r.appel_id, r.lead_id) for r in latest.collect()) == want
+
+    typed = batch.withColumn("appel_id", parse_long("appel_id"))
+    everything_grouped = latest_versions(typed, "appel_id", ["lead_id"], "_row", most=1)
+    assert sorted(map(tuple, everything_grouped.collect())) == want
+
+
 def test_incremental_scorecard(spark, small_dir, tmp_path, batch):
     raw, staged = batch
     card = INC.IncrementalScorecard(spark, str(tmp_path), raw.commerciaux, raw.leads, fold_every=2)
